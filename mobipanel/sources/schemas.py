@@ -6,33 +6,59 @@ nullable; nothing here is a key.
 
 from __future__ import annotations
 
-from pyspark.sql.types import StructType
+from pyspark.sql.types import (
+    DataType,
+    DateType,
+    DoubleType,
+    IntegerType,
+    LongType,
+    StringType,
+    StructField,
+    StructType,
+)
+
+_TYPES: dict[str, DataType] = {
+    "BIGINT": LongType(),
+    "INT": IntegerType(),
+    "DOUBLE": DoubleType(),
+    "STRING": StringType(),
+    "DATE": DateType(),
+}
+
+
+def _struct(ddl: str) -> StructType:
+    """A flat, all-nullable struct from ``name TYPE, ...`` (no session needed)."""
+    fields = []
+    for part in ddl.split(","):
+        name, type_name = part.split()
+        fields.append(StructField(name, _TYPES[type_name], True))
+    return StructType(fields)
 
-CASE_REPORTS = StructType.fromDDL(
+CASE_REPORTS = _struct(
     "id BIGINT, province_state STRING, country_region STRING, date DATE, "
     "confirmed_cases DOUBLE, fatalities DOUBLE"
 )
 
-CATEGORY_MOBILITY = StructType.fromDDL(
+CATEGORY_MOBILITY = _struct(
     "location STRING, loc_type STRING, parent_loc STRING, mobility_type STRING, "
     "date DATE, mobility_change DOUBLE"
 )
 
-TRAVEL_DISTANCE = StructType.fromDDL(
+TRAVEL_DISTANCE = _struct(
     "date DATE, country_code STRING, admin_level INT, state STRING, county STRING, "
     "fips STRING, samples INT, m50 DOUBLE, m50_index INT"
 )
 
-STATE_POLICY = StructType.fromDDL(
+STATE_POLICY = _struct(
     "state STRING, religious_restrictions INT, stay_at_home_end_date_as_of_april_28 DATE, "
     "current_restriction INT, current_population INT"
 )
 
-POLICY_CODES = StructType.fromDDL(
+POLICY_CODES = _struct(
     "key INT, religious_restrictions STRING, current_restrictions STRING"
 )
 
-CASE_LINES = StructType.fromDDL("line_no BIGINT, line STRING")
+CASE_LINES = _struct("line_no BIGINT, line STRING")
 
 FEEDS: dict[str, StructType] = {
     "case_reports": CASE_REPORTS,
