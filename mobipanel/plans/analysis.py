@@ -24,27 +24,43 @@ RATE_COLUMNS = {"cases_density": "confirmed_cases", "fatality_density": "fatalit
 
 
 class Analysis:
-    def __init__(self, spark: SparkSession, feeds: dict[str, DataFrame], settings: Settings = DEFAULT):
+    def __init__(
+        self,
+        spark: SparkSession,
+        feeds: dict[str, DataFrame],
+        settings: Settings = DEFAULT,
+        cleaned: bool = False,
+    ):
+        """``feeds`` maps feed names to DataFrames; ``cleaned`` says they were
+        already cleaned (e.g. read back from a stored clean layer)."""
         self.spark = spark
         self.feeds = feeds
         self.settings = settings
+        self.cleaned = cleaned
 
     @classmethod
-    def from_root(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT) -> Analysis:
+    def from_root(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT,
+                  cleaned: bool = False) -> Analysis:
         """Read the five feeds stored as ``<root>/<feed>.parquet``."""
-        return cls(spark, read_feeds(spark, root), settings)
+        return cls(spark, read_feeds(spark, root), settings, cleaned)
 
     # ---- cleaned feeds -------------------------------------------------
     @cached_property
     def cases(self) -> DataFrame:
+        if self.cleaned:
+            return self.feeds["case_reports"]
         return cleaning.clean_cases(self.feeds["case_reports"], self.settings)
 
     @cached_property
     def community(self) -> DataFrame:
+        if self.cleaned:
+            return self.feeds["category_mobility"]
         return cleaning.clean_community(self.feeds["category_mobility"])
 
     @cached_property
     def distance(self) -> DataFrame:
+        if self.cleaned:
+            return self.feeds["travel_distance"]
         return cleaning.clean_distance(self.feeds["travel_distance"], self.settings)
 
     @cached_property

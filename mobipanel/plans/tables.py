@@ -10,7 +10,9 @@ from pyspark.sql import DataFrame, SparkSession
 
 from mobipanel.operators import cleaning
 from mobipanel.plans.analysis import Analysis
-from mobipanel.sources.tables import read_feed
+from mobipanel.sources.schemas import CASE_REPORTS
+from mobipanel.sources.tables import read_case_lines, read_feed
+from mobipanel.sources.text import parse_lines
 
 
 # ---- cleaning -----------------------------------------------------------------
@@ -161,3 +163,9 @@ def state_distance_means(spark: SparkSession, root: str) -> DataFrame:
 def state_drilldown(spark: SparkSession, root: str) -> DataFrame:
     """County distance means of the drill-down state."""
     return Analysis.from_root(spark, root).state_drilldown
+
+
+# ---- delivered text --------------------------------------------------------------------------
+def parse_case_lines(spark: SparkSession, root: str) -> DataFrame:
+    """Typed case rows from the case feed's delivered text lines."""
+    return parse_lines(read_case_lines(spark, root), CASE_REPORTS)
