@@ -62,3 +62,27 @@ def split_counts(df: DataFrame, date_col: str, cutoff: dt.date) -> DataFrame:
         F.count(F.lit(1)).alias("total_rows"),
         F.count_if(d < F.lit(cutoff)).alias("train_rows"),
     )
+
+
+def weighted_means(
+    df: DataFrame,
+    keys: list[str],
+    measures: dict[str, str],
+    weight: str,
+    order: list[str] | None = None,
+) -> DataFrame:
+    """Means per group where each input row stands for ``weight`` identical rows.
+
+    Equal to ``group_means`` over the rows expanded ``weight`` times: nulls
+    are skipped (their weight does not count) and an all-null group gives
+    null.  Used to average pre-aggregated rows without expanding them.
+    """
+    w = F.col(weight).cast("double")
+    aggs = []
+    for name, src in measures.items():
+        x = F.col(src).cast("double")
+        total = F.sum(x * w)
+        weight_of_values = F.sum(F.when(x.isNotNull(), w))
+        aggs.append(F.when(weight_of_values != 0, total / weight_of_values).alias(name))
+    out = df.groupBy(*keys).agg(*aggs)
+    return out.select(*(order or [*keys, *measures]))

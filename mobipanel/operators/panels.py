@@ -4,13 +4,14 @@ All joins are equi-joins with plain equality, so null keys never match.
 Copies on either side multiply rows: with ``k`` case rows for one state-day
 a mobility row appears up to ``k**2`` times in a panel.
 
-The policy and code tables are one row per state and per code; they are
-broadcast behind a row-count check (see ``bounded_broadcast``).
+The policy and code tables are one row per state and per code, and the
+case-side panel table one row per case row; callers broadcast them when a
+row count of the feed that bounds them is small enough.
 """
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
 MOBILITY_COLUMNS = ["mobility_type", "mobility_change", "m50", "m50_index"]
@@ -91,9 +92,13 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
     """County distance rows paired with the same county's category rows of the day.
 
     Counties are identified by (state, county name); same-named counties of
-    different states stay apart.  A county-day must be in both feeds.  The
-    join keys include county and date, so one hot state spreads over many
-    shuffle partitions; a hot county-day is split by adaptive skew handling.
+    different states stay apart.  A county-day must be in both feeds.
+
+    Both feeds grow with the data, so they always meet in a shuffle join
+    (hash tables built from the distance side, about one row per county-day)
+    rather than a broadcast picked from a file-size estimate.  The keys
+    include county and date, so one hot state spreads over many partitions;
+    a hot county-day is split by adaptive skew handling.
     """
     c = community.select(
         F.col("parent_loc").alias("_parent"),
@@ -102,7 +107,7 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
         "mobility_type",
         "mobility_change",
     )
-    d = distance.select("state", "county", "date", "m50", "m50_index")
+    d = distance.select("state", "county", "date", "m50", "m50_index").hint("shuffle_hash")
     cond = (
         (F.col("date") == F.col("_date"))
         & (F.col("county") == F.col("_location"))
@@ -173,47 +178,49 @@ def panel_from_cases(with_cases: DataFrame, policy_case_rows: DataFrame, prefix:
     return joined.select(*keys, *POLICY_COLUMNS, *MOBILITY_COLUMNS)
 
 
-def state_day_policy(cases: DataFrame, policy_case_rows: DataFrame, prefix: str = "") -> DataFrame:
-    """Every (case row, policy case row) pair of one state-day with equal
-    fatalities: the small state-day table a panel needs from the case side.
+def state_day_policy(cases: DataFrame, decoded: DataFrame, prefix: str = "") -> DataFrame:
+    """What a panel needs from the case side, at case-row grain.
 
-    Joining mobility rows to this table on (state, date) gives exactly the
-    rows of ``panel_from_cases(attach_cases(mobility, cases), ...)``: the
-    panel's inner join on fatalities removes every row the left join kept
-    without a case report, so the big mobility side meets one join with a
-    table of state-day grain instead of two.
+    The literal panel joins mobility rows to case rows ``a`` (state, date)
+    and then to policy case rows ``b`` (state, date, fatalities).  Every
+    ``b`` of a state carries that state's single policy, so the pair
+    ``(a, b)`` contributes ``a``'s counts and the state's policy, once per
+    case row of the same state-day with ``a``'s (non-null) fatalities.  This
+    table holds one row per case row with a policy and that number as
+    ``copies``; it has at most as many rows as the case feed, which is the
+    size bound used to broadcast it.  The inner join on fatalities also drops
+    every mobility row the left join kept without a case report, so the big
+    mobility side meets one join instead of two.
     """
-    a = cases.select(
-        F.col("province_state").alias("state"),
-        "date",
-        F.col("confirmed_cases").alias(f"{prefix}confirmed_cases"),
-        F.col("fatalities").alias(f"{prefix}fatalities"),
-    )
-    b = policy_case_rows.select(
-        F.col("province_state").alias("_state"),
-        F.col("date").alias("_date"),
-        F.col("fatalities").alias("_fatalities"),
+    fatal = F.col("fatalities")
+    same_day = Window.partitionBy("province_state", "date", "fatalities")
+    counted = cases.where(fatal.isNotNull()).withColumn("copies", F.count(F.lit(1)).over(same_day))
+    p = decoded.where(F.col("current_population").isNotNull()).select(
+        F.col("state").alias("_policy_state"),
         F.col("stay_at_home_end_date_as_of_april_28").alias("restriction_end_date_of_april28"),
         "current_population",
         F.col("religious_rest").alias("religious_restrictions"),
         "current_restrictions",
     )
-    cond = (
-        (F.col("state") == F.col("_state"))
-        & (F.col("date") == F.col("_date"))
-        & (F.col(f"{prefix}fatalities") == F.col("_fatalities"))
-    )
-    return a.join(b, cond, "inner").select(
-        "state", "date", f"{prefix}confirmed_cases", f"{prefix}fatalities", *POLICY_COLUMNS
+    joined = counted.join(p, F.col("province_state") == F.col("_policy_state"), "inner")
+    return joined.select(
+        F.col("province_state").alias("state"),
+        "date",
+        F.col("confirmed_cases").alias(f"{prefix}confirmed_cases"),
+        F.col("fatalities").alias(f"{prefix}fatalities"),
+        *POLICY_COLUMNS,
+        "copies",
     )
 
 
 def panel(mobility: DataFrame, state_days: DataFrame, prefix: str = "") -> DataFrame:
-    """A daily panel: mobility rows joined to ``state_day_policy`` rows."""
+    """A daily panel: mobility rows joined to ``state_day_policy`` rows on
+    (state, date), each result row repeated ``copies`` times."""
     s = state_days.withColumnsRenamed({"state": "_state", "date": "_date"})
     cond = (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_date"))
     joined = mobility.join(s, cond, "inner")
+    repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
     keys = [c for c in mobility.columns if c not in MOBILITY_COLUMNS]
-    return joined.select(
+    return repeated.select(
         *keys, f"{prefix}confirmed_cases", f"{prefix}fatalities", *POLICY_COLUMNS, *MOBILITY_COLUMNS
     )

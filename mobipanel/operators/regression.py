@@ -82,7 +82,8 @@ def fit_metrics(scored_rows: DataFrame, label: str, prediction: str = "predictio
     )
     n = F.col("_n")
     rmse = F.when(n > 0, F.sqrt(F.col("_sse") / n))
-    r2 = F.when(n > 0, F.lit(1.0) - F.try_divide(F.col("_sse"), F.col("_var") * n))
+    sst = F.col("_var") * n
+    r2 = F.when((n > 0) & (sst != 0), F.lit(1.0) - F.col("_sse") / sst)
     return stats.select(*(keys or []), rmse.alias("rmse"), r2.alias("r2"))
 
 

@@ -8,12 +8,11 @@ policy) are the same DataFrame objects in every result that uses them.
 
 from __future__ import annotations
 
-from functools import cached_property
+from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from mobipanel.functions.joins import bounded_broadcast
 from mobipanel.functions.predicates import after, exclude_equal, keep_equal
 from mobipanel.functions.rates import per_capita, with_rates
 from mobipanel.operators import aggregates, cleaning, panels
@@ -67,9 +66,28 @@ class Analysis:
     def policy(self) -> DataFrame:
         return self.feeds["state_policy"]
 
+    @cached_property
+    def feed_rows(self) -> dict[str, int]:
+        """Row counts of the small feeds, from one job over Parquet metadata.
+
+        They bound every table this analysis broadcasts: the code dictionary,
+        the decoded policy (at most one row per policy row) and the case-side
+        panel table (at most one row per case row).
+        """
+        names = ["case_reports", "state_policy", "policy_codes"]
+        parts = [self.feeds[n].groupBy().agg(F.lit(n).alias("feed"), F.count(F.lit(1)).alias("rows"))
+                 for n in names]
+        return {r["feed"]: r["rows"] for r in reduce(DataFrame.unionByName, parts).collect()}
+
+    def _broadcast_within(self, df: DataFrame, bound_feed: str) -> DataFrame:
+        """Broadcast ``df`` if the feed bounding its size is small enough."""
+        if self.feed_rows[bound_feed] <= self.settings.broadcast_max_rows:
+            return F.broadcast(df)
+        return df
+
     @cached_property
     def codes(self) -> DataFrame:
-        return bounded_broadcast(self.feeds["policy_codes"], self.settings.broadcast_max_rows)
+        return self._broadcast_within(self.feeds["policy_codes"], "policy_codes")
 
     # ---- levels ----------------------------------------------------------
     @cached_property
@@ -89,7 +107,7 @@ class Analysis:
     def policy_decoded(self) -> DataFrame:
         """One row per state at most (state is unique in the policy feed)."""
         decoded = panels.decode_current(self.policy_partial, self.codes)
-        return bounded_broadcast(decoded, self.settings.broadcast_max_rows)
+        return self._broadcast_within(decoded, "state_policy")
 
     @cached_property
     def policy_projected(self) -> DataFrame:
@@ -118,8 +136,8 @@ class Analysis:
         return panels.attach_cases(self.county_mobility, self.cases, prefix="statewide_")
 
     def _state_days(self, prefix: str) -> DataFrame:
-        days = panels.state_day_policy(self.cases, self.policy_cases, prefix)
-        return bounded_broadcast(days, self.settings.broadcast_max_rows)
+        days = panels.state_day_policy(self.cases, self.policy_decoded, prefix)
+        return self._broadcast_within(days, "case_reports")
 
     @cached_property
     def state_panel(self) -> DataFrame:
@@ -220,8 +238,47 @@ class Analysis:
 
     @cached_property
     def county_distance_means(self) -> DataFrame:
-        return aggregates.group_means(
-            self.without_outlier,
+        """Per county and level: means of m50, its index and the state rates
+        over the county panel's rows, outlier county removed.
+
+        The panel repeats each distance row once per category row of its
+        county-day and once per matching case-side row, and these means only
+        need how often.  So the category feed is first reduced to a count per
+        county-day (a map-side partial aggregate: about one row per county-day
+        instead of one per category), joined to the distance rows, joined to
+        the broadcast case-side table, and averaged with weights.  This equals
+        ``county_distance_means_from_rows`` without building the panel.
+        """
+        outlier = self.settings.outlier_county
+        per_day = (
+            self.community.where(F.col("location") != outlier)
+            .groupBy(F.col("parent_loc").alias("_parent"), F.col("location").alias("_location"),
+                     F.col("date").alias("_date"))
+            .agg(F.count(F.lit(1)).alias("_categories"))
+        )
+        d = (exclude_equal(self.distance, "county", outlier)
+             .select("state", "county", "date", "m50", "m50_index").hint("shuffle_hash"))
+        cond = ((F.col("state") == F.col("_parent")) & (F.col("county") == F.col("_location"))
+                & (F.col("date") == F.col("_date")))
+        county_days = d.join(per_day, cond, "inner")
+        days = self._state_days("statewide_").withColumnsRenamed({"state": "_state", "date": "_day"})
+        rows = county_days.join(days, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_day")),
+                                "inner")
+        rows = rows.select(
+            "state", "county", "current_restrictions", "m50", "m50_index",
+            per_capita("statewide_confirmed_cases", "current_population").alias("cases_density"),
+            per_capita("statewide_fatalities", "current_population").alias("fatality_density"),
+            (F.col("_categories") * F.col("copies")).alias("_weight"),
+        )
+        return aggregates.weighted_means(rows, *self._county_distance_spec(), weight="_weight",
+                                         order=self._county_distance_order)
+
+    _county_distance_order = ["state", "county", "avg_m50", "avg_m50_index", "average_cases",
+                              "average_fatalities", "current_restrictions"]
+
+    @staticmethod
+    def _county_distance_spec() -> tuple[list[str], dict[str, str]]:
+        return (
             ["state", "county", "current_restrictions"],
             {
                 "avg_m50": "m50",
@@ -229,10 +286,14 @@ class Analysis:
                 "average_cases": "cases_density",
                 "average_fatalities": "fatality_density",
             },
-            order=["state", "county", "avg_m50", "avg_m50_index", "average_cases",
-                   "average_fatalities", "current_restrictions"],
         )
 
+    @cached_property
+    def county_distance_means_from_rows(self) -> DataFrame:
+        """The same means computed literally over every county panel row."""
+        keys, measures = self._county_distance_spec()
+        return aggregates.group_means(self.without_outlier, keys, measures, order=self._county_distance_order)
+
     @cached_property
     def state_distance_means(self) -> DataFrame:
         return aggregates.group_means(
