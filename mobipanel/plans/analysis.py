@@ -127,13 +127,18 @@ class Analysis:
     def policy_cases(self) -> DataFrame:
         return panels.policy_cases(self.cases, self.policy_decoded)
 
+    @cached_property
+    def cases_for_join(self) -> DataFrame:
+        """Cleaned cases, broadcast when the case feed is small enough."""
+        return self._broadcast_within(self.cases, "case_reports")
+
     @cached_property
     def state_cases(self) -> DataFrame:
-        return panels.attach_cases(self.state_mobility, self.cases)
+        return panels.attach_cases(self.state_mobility, self.cases_for_join)
 
     @cached_property
     def county_cases(self) -> DataFrame:
-        return panels.attach_cases(self.county_mobility, self.cases, prefix="statewide_")
+        return panels.attach_cases(self.county_mobility, self.cases_for_join, prefix="statewide_")
 
     def _state_days(self, prefix: str) -> DataFrame:
         days = panels.state_day_policy(self.cases, self.policy_decoded, prefix)

@@ -27,7 +27,7 @@ from mobipanel.plans.analysis import Analysis
 from mobipanel.plans.model import CaseModels
 from mobipanel.settings import DEFAULT, Settings
 from mobipanel.sources import schemas
-from mobipanel.sources.storage import is_committed, new_run_folder, store
+from mobipanel.sources.storage import is_committed, new_run_folder, store_all
 from mobipanel.sources.tables import read_feeds, read_table, table_path
 
 FEEDS = list(schemas.FEEDS)
@@ -50,11 +50,9 @@ def _row_counts(spark: SparkSession, tables: dict[str, str], column: str = "rows
 # ---- stages ---------------------------------------------------------------------------------
 def ingest(spark: SparkSession, source_root: str, store_root: str) -> dict[str, str]:
     """Store the five feeds, read with their declared schemas, unchanged."""
-    out = {}
-    for name, df in read_feeds(spark, source_root).items():
-        path = table_path(_layer(store_root, "raw"), name)
-        store(df, path)
-        out[name] = path
+    out = {name: table_path(_layer(store_root, "raw"), name) for name in FEEDS}
+    feeds = read_feeds(spark, source_root)
+    store_all({out[name]: feeds[name] for name in FEEDS})
     return out
 
 
@@ -68,11 +66,8 @@ def clean(spark: SparkSession, raw_root: str, store_root: str, settings: Setting
         "state_policy": raw["state_policy"],
         "policy_codes": raw["policy_codes"],
     }
-    out = {}
-    for name, df in cleaned.items():
-        path = table_path(_layer(store_root, "clean"), name)
-        store(df, path)
-        out[name] = path
+    out = {name: table_path(_layer(store_root, "clean"), name) for name in FEEDS}
+    store_all({out[name]: cleaned[name] for name in FEEDS})
     return out
 
 
@@ -85,11 +80,8 @@ def build_panels(spark: SparkSession, clean_root: str, store_root: str, which: l
         "state_panel": analysis.state_panel,
         "county_panel": analysis.county_panel,
     }
-    out = {}
-    for name in which or PANEL_TABLES:
-        path = table_path(_layer(store_root, "panels"), name)
-        store(built[name], path)
-        out[name] = path
+    out = {name: table_path(_layer(store_root, "panels"), name) for name in which or PANEL_TABLES}
+    store_all({path: built[name] for name, path in out.items()})
     return out
 
 

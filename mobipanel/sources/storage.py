@@ -9,6 +9,7 @@ without the marker is a partial write and is redone by the resumable batch.
 from __future__ import annotations
 
 import uuid
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -25,6 +26,21 @@ def store(df: DataFrame, path: str, partition_by: list[str] | None = None) -> No
     writer.parquet(path)
 
 
+def store_all(tables: dict[str, DataFrame], max_parallel: int = 4) -> dict[str, str]:
+    """Store several independent tables (``{path: df}``) at once.
+
+    Each write is its own Spark job; submitting them from a few threads lets
+    the scheduler run a small table's tasks beside a large one's instead of
+    waiting for it.  Returns ``{path: path}`` once every write has finished,
+    and re-raises the first failure.
+    """
+    with ThreadPoolExecutor(max_workers=max(1, min(max_parallel, len(tables)))) as pool:
+        futures = {path: pool.submit(store, df, path) for path, df in tables.items()}
+        for future in futures.values():
+            future.result()
+    return {path: path for path in tables}
+
+
 def store_and_reread(df: DataFrame, path: str) -> DataFrame:
     """Store ``df`` and continue from the stored copy, cutting its lineage."""
     store(df, path)
