@@ -73,8 +73,9 @@ def fit_metrics(scored_rows: DataFrame, label: str, prediction: str = "predictio
     Rows with a null label are left out; a group without rows gives nulls.
     """
     y, p = F.col(label), F.col(prediction)
-    rows = scored_rows.where(y.isNotNull())
-    grouped = rows.groupBy(*keys) if keys else rows.groupBy()
+    # The aggregates skip null labels themselves, so a group whose labels are
+    # all null still gets its row, with null metrics.
+    grouped = scored_rows.groupBy(*keys) if keys else scored_rows.groupBy()
     stats = grouped.agg(
         F.count(y).alias("_n"),
         F.sum((y - p) * (y - p)).alias("_sse"),
