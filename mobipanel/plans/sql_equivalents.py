@@ -362,3 +362,35 @@ UNION ALL SELECT 'travel_distance', (SELECT count(*) FROM travel_distance),
 UNION ALL SELECT 'state_policy', (SELECT count(*) FROM state_policy), (SELECT count(*) FROM state_policy)
 UNION ALL SELECT 'policy_codes', (SELECT count(*) FROM policy_codes), (SELECT count(*) FROM policy_codes)
 """)
+
+# ---- published views: rows a query on each name returns -----------------------------------------
+_VIEW_SOURCES = {
+    "cases": "cases_clean",
+    "community_mobility": "community_clean",
+    "dl_mobility": "distance_clean",
+    "social_distancing": "state_policy",
+    "key_social_distancing": "policy_codes",
+    "policy_decoded": "policy_decoded",
+    "state_mobility": "state_mob",
+    "county_mobility": "county_mob",
+    "policy_cases": "policy_cases",
+    "state_cases": "state_cases",
+    "county_cases": "county_cases",
+    "state_panel": "state_panel",
+    "county_panel": "county_panel",
+    "policy_rates": "policy_rates",
+    "county_rates": "county_rates",
+    "state_rates": "state_rates",
+    "policy_averages": "policy_averages",
+    "policy_snapshot": "policy_snapshot",
+    "county_category_means": "county_category_means",
+    "state_category_means": "state_category_means",
+    "county_distance_means": "county_distance_means",
+    "state_distance_means": "state_distance_means",
+    "observations": "observations",
+    "features": "features",
+}
+
+SQL_VIEWS = _with("\nUNION ALL ".join(
+    f"SELECT '{name}' AS name, count(*) AS rows FROM {source}" for name, source in _VIEW_SOURCES.items()
+))

@@ -6,7 +6,7 @@ import os
 
 import pytest
 
-from mobipanel.plans import reports, sql_equivalents as S, tables
+from mobipanel.plans import batch, model, quality, reports, sql_equivalents as S, tables, views
 from tests.compare import assert_same_bag, duckdb_over
 
 CASES = {
@@ -48,6 +48,31 @@ CASES = {
     "lowest_k": (reports.lowest_k, S.LOWEST_K),
 }
 
+# Model input, data quality, stored tables and views: the sample with odd rows
+# is enough to exercise them.
+MORE = {
+    "index_religious": (model.index_religious, S.INDEX_RELIGIOUS),
+    "index_current": (model.index_current, S.INDEX_CURRENT),
+    "drop_columns": (model.drop_columns, S.DROP_COLUMNS),
+    "materialize_features": (model.materialize_features, S.MATERIALIZE_FEATURES),
+    "time_split": (model.time_split, S.TIME_SPLIT),
+    "split_counts": (model.split_counts, S.SPLIT_COUNTS),
+    "describe_label": (model.describe_label, S.DESCRIBE_LABEL),
+    "assemble_base": (model.assemble_base, S.ASSEMBLE_BASE),
+    "assemble_extended": (model.assemble_extended, S.ASSEMBLE_EXTENDED),
+    "cleaning_audit": (quality.cleaning_audit, S.CLEANING_AUDIT),
+    "panel_coverage": (quality.panel_coverage, S.PANEL_COVERAGE),
+    "unmatched_county_days": (quality.unmatched_county_days, S.UNMATCHED_COUNTY_DAYS),
+    "ingest_feeds": (batch.ingest_feeds, S.INGEST_FEEDS),
+    "clean_feeds": (batch.clean_feeds, S.CLEAN_FEEDS),
+    "parquet_raw": (batch.parquet_raw, S.PARQUET_RAW),
+    "parquet_clean": (batch.parquet_clean, S.PARQUET_CLEAN),
+    "parquet_scan": (batch.parquet_scan, S.PARQUET_SCAN),
+    "build_state_panel": (batch.build_state_panel, S.BUILD_STATE_PANEL),
+    "build_county_panel": (batch.build_county_panel, S.BUILD_COUNTY_PANEL),
+    "sql_views": (views.sql_views, S.SQL_VIEWS),
+}
+
 ORDERED = {
     "policy_rate_report": (reports.policy_rate_report, S.POLICY_RATE_REPORT),
     "state_mobility_report": (reports.state_mobility_report, S.STATE_MOBILITY_REPORT),
@@ -70,6 +95,12 @@ def test_query_matches_sql(spark, data_dir, connections, sample, name):
     assert_same_bag(fn(spark, root), connections[sample], sql)
 
 
+@pytest.mark.parametrize("name", sorted(MORE))
+def test_more_queries_match_sql(spark, data_dir, connections, name):
+    fn, sql = MORE[name]
+    assert_same_bag(fn(spark, os.path.join(data_dir, "odd")), connections["odd"], sql)
+
+
 @pytest.mark.parametrize("sample", SAMPLES)
 @pytest.mark.parametrize("name", sorted(ORDERED))
 def test_report_order_matches_sql(spark, data_dir, connections, sample, name):
