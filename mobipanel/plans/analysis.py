@@ -243,36 +243,9 @@ class Analysis:
         """Per county, category and level: means of the mobility change and
         the state rates over the county panel's rows (outlier included).
 
-        In the panel each category row repeats once per distance row of its
-        county-day and once per matching case-side row.  The distance feed is
-        reduced to that count per county-day (map-side), joined to the
-        category rows, joined to the broadcast case-side table, and averaged
-        with weights; equal to ``county_category_means_from_rows``.
+        Computed over the panel itself: the distance feed is already at
+        county-day grain, so reducing it first saves no rows (measured slower).
         """
-        per_day = (
-            self.distance.where(F.col("county").isNotNull())
-            .groupBy(F.col("state").alias("_parent"), F.col("county").alias("_location"),
-                     F.col("date").alias("_date"))
-            .agg(F.count(F.lit(1)).alias("_distance_rows"))
-            .hint("shuffle_hash")
-        )
-        c = self.community.select(
-            F.col("parent_loc").alias("state"), F.col("location").alias("county"), "date",
-            "mobility_type", "mobility_change",
-        )
-        cond = ((F.col("state") == F.col("_parent")) & (F.col("county") == F.col("_location"))
-                & (F.col("date") == F.col("_date")))
-        county_days = c.join(per_day, cond, "inner")
-        days = self.rated_state_days
-        rows = county_days.join(days, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_day")),
-                                "inner")
-        rows = rows.withColumn("_weight", F.col("_distance_rows") * F.col("copies"))
-        keys, measures = self._county_category_spec()
-        return aggregates.weighted_means(rows, keys, measures, weight="_weight", order=self._county_category_order)
-
-    @cached_property
-    def county_category_means_from_rows(self) -> DataFrame:
-        """The same means computed literally over every county panel row."""
         keys, measures = self._county_category_spec()
         return aggregates.group_means(self.county_rates, keys, measures, order=self._county_category_order)
 

@@ -102,18 +102,6 @@ def test_pre_aggregated_distance_means_equal_row_means(a):
         assert f[2:6] == pytest.approx(s[2:6])
 
 
-def test_pre_aggregated_category_means_equal_row_means(spark):
-    cases = fixture.CASES + [(8, "A", "US", fixture.D28, 30.0, 3.0)]
-    distance = fixture.DISTANCE + [fixture.DISTANCE[6]]  # a copied county-day
-    a = analysis(spark, case_reports=cases, travel_distance=distance)
-    fast = sorted(tuple(r) for r in a.county_category_means.collect())
-    slow = sorted(tuple(r) for r in a.county_category_means_from_rows.collect())
-    assert len(fast) == len(slow)
-    for f, s in zip(fast, slow):
-        assert (f[0], f[1], f[3], f[6]) == (s[0], s[1], s[3], s[6])
-        assert (f[2], f[4], f[5]) == pytest.approx((s[2], s[4], s[5]))
-
-
 def test_final_day_density_order(spark):
     from mobipanel.operators.ranking import ordered
 
