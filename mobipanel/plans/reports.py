@@ -28,6 +28,16 @@ def ordered_panel(spark: SparkSession, root: str) -> DataFrame:
     return _first(ranked, "position")
 
 
+COUNTY_PANEL_ORDER = ["state", "date", "county", "mobility_type", "mobility_change", "statewide_confirmed_cases",
+                      "statewide_fatalities", "m50", "m50_index"]
+
+
+def ordered_county_panel(spark: SparkSession, root: str) -> DataFrame:
+    """The county panel in report order (state, date, county, ...) with a 1-based position."""
+    ranked = with_position(Analysis.from_root(spark, root).county_panel, COUNTY_PANEL_ORDER)
+    return _first(ranked, "position")
+
+
 def rank_policies(spark: SparkSession, root: str) -> DataFrame:
     """Restriction levels ranked by average case rate and by fatality rate."""
     df = Analysis.from_root(spark, root).policy_averages

@@ -221,6 +221,11 @@ ORDERED_PANEL = _with(
     "mobility_change NULLS FIRST, confirmed_cases NULLS FIRST, fatalities NULLS FIRST, m50 NULLS FIRST, "
     "m50_index NULLS FIRST) AS position, * FROM state_panel"
 )
+ORDERED_COUNTY_PANEL = _with(
+    "SELECT row_number() OVER (ORDER BY state NULLS FIRST, date NULLS FIRST, county NULLS FIRST, "
+    "mobility_type NULLS FIRST, mobility_change NULLS FIRST, statewide_confirmed_cases NULLS FIRST, "
+    "statewide_fatalities NULLS FIRST, m50 NULLS FIRST, m50_index NULLS FIRST) AS position, * FROM county_panel"
+)
 RANK_POLICIES = _with(
     "SELECT *, row_number() OVER (ORDER BY average_cases NULLS FIRST, current_restrictions NULLS FIRST)::INTEGER "
     "AS case_rank, row_number() OVER (ORDER BY average_fatalities NULLS FIRST, current_restrictions NULLS FIRST)"
@@ -334,6 +339,7 @@ FROM (
 PARQUET_RAW = "SELECT * FROM case_reports"
 PARQUET_SCAN = "SELECT * FROM travel_distance"
 PARQUET_CLEAN = _with("SELECT * FROM cases_clean")
+CSV_CASES = "SELECT * FROM case_reports"
 CSV_COMMUNITY = "SELECT * FROM category_mobility"
 CSV_DISTANCE = "SELECT * FROM travel_distance"
 CSV_POLICY = "SELECT * FROM state_policy"

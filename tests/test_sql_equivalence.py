@@ -40,6 +40,7 @@ CASES = {
     "state_distance_means": (tables.state_distance_means, S.STATE_DISTANCE_MEANS),
     "state_drilldown": (tables.state_drilldown, S.STATE_DRILLDOWN),
     "ordered_panel": (reports.ordered_panel, S.ORDERED_PANEL),
+    "ordered_county_panel": (reports.ordered_county_panel, S.ORDERED_COUNTY_PANEL),
     "rank_policies": (reports.rank_policies, S.RANK_POLICIES),
     "rank_policy_snapshot": (reports.rank_policy_snapshot, S.RANK_POLICY_SNAPSHOT),
     "rank_state_density": (reports.rank_state_density, S.RANK_STATE_DENSITY),
