@@ -13,7 +13,7 @@ normal equations in one pass over the data and then iterates on them, so
 ``moment_statistics`` computes the same sufficient statistics (count, means,
 population covariances) as one Spark aggregate; ``solve_elastic_net`` finds
 the exact minimiser from them and ``objective`` scores any weights.  These
-give reference weights that do not depend on an iterative solver stopping
+give target weights that do not depend on an iterative solver stopping
 early.  Only the statistics -- a fixed number of values per feature pair --
 reach the driver.
 """

@@ -220,7 +220,7 @@ def fit_extended(spark: SparkSession, root: str) -> DataFrame:
 
 
 def fit_base_ten_iterations(spark: SparkSession, root: str) -> DataFrame:
-    """The base fit stopped after the report's ten optimiser iterations."""
+    """The base fit stopped after ten optimiser iterations, the default run length."""
     m = CaseModels.from_root(spark, root)
     fitted = m.fit("base", max_iter=m.settings.report_max_iter)
     return m.coefficients("base", fitted).drop("model")

@@ -1,4 +1,4 @@
-"""Parameters of the analysis, with the report's values as defaults."""
+"""Parameters of the analysis and their defaults."""
 
 from __future__ import annotations
 
@@ -23,7 +23,7 @@ class Settings:
     # Elastic-net settings of both case regressions.
     reg_param: float = 0.3
     elastic_net_param: float = 0.8
-    # Iterations the report's fit stops after.
+    # Iterations of the default (short) fit.
     report_max_iter: int = 10
     # Iterations for a fit that must reach the optimum.
     fit_max_iter: int = 200
