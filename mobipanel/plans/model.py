@@ -4,7 +4,7 @@ Two models regress cumulative cases on the state-day features:
 
 * ``base``: travel distance, its index and the two encoded restriction labels;
 * ``extended``: the same plus cases and fatalities.  The label is one of its
-  own features -- a target leak kept on purpose to mirror the report; its
+  own features -- a target leak kept on purpose for comparison; its
   near-perfect fit is not a forecast.
 
 Label indexers are fitted on all observations before the date split.  The
