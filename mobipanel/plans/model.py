@@ -44,13 +44,21 @@ class CaseModels:
         return cls(Analysis.from_root(spark, root, settings), store_root)
 
     # ---- encoding and the feature table ---------------------------------------------
+    @cached_property
+    def observations(self) -> DataFrame:
+        """The distinct state-day observations, checkpointed: fitting the
+        indexers and transforming with them would otherwise run the panel
+        joins twice."""
+        checkpoint_root(self.spark)
+        return self.analysis.observations.checkpoint(eager=True)
+
     @cached_property
     def indexer(self) -> StringIndexerModel:
-        return features.fit_label_indexer(self.analysis.observations)
+        return features.fit_label_indexer(self.observations)
 
     @cached_property
     def indexed(self) -> DataFrame:
-        return self.indexer.transform(self.analysis.observations)
+        return self.indexer.transform(self.observations)
 
     @cached_property
     def feature_table(self) -> DataFrame:

@@ -59,7 +59,7 @@ def audit(feeds: dict[str, DataFrame], settings: Settings = DEFAULT) -> DataFram
 def _flagged(df: DataFrame, keys: DataFrame, on: list[tuple[str, str]], flag: str) -> DataFrame:
     """``df`` with a boolean ``flag``: does a row with equal keys exist in ``keys``?"""
     k = keys.select(*[F.col(src).alias(f"_{flag}_{i}") for i, (src, _) in enumerate(on)]).distinct()
-    k = k.withColumn(flag, F.lit(True))
+    k = k.withColumn(flag, F.lit(True)).hint("shuffle_hash")
     cond = reduce(lambda a, b: a & b, [F.col(dst) == F.col(f"_{flag}_{i}") for i, (_, dst) in enumerate(on)])
     joined = df.join(k, cond, "left")
     return joined.drop(*[f"_{flag}_{i}" for i in range(len(on))]).withColumn(flag, F.coalesce(flag, F.lit(False)))
@@ -84,14 +84,22 @@ def coverage(analysis: Analysis) -> DataFrame:
 
 
 def unmatched_counties(analysis: Analysis) -> DataFrame:
-    """Per state, county distance rows without a category row for the same county-day."""
+    """Per state, county distance rows without a category row for the same county-day.
+
+    Counted per county first and then per state, so the distinct-county count
+    is a plain sum over small per-county rows instead of a distinct aggregate.
+    """
     d = analysis.distance.where(F.col("county").isNotNull()).select("state", "county", "date")
     d = _flagged(d, analysis.community,
                  [("parent_loc", "state"), ("location", "county"), ("date", "date")], "matched")
-    return d.groupBy("state").agg(
-        F.count(F.lit(1)).alias("county_rows"),
-        F.count_if(~F.col("matched")).alias("unmatched_rows"),
-        F.count_distinct(F.when(~F.col("matched"), F.col("county"))).alias("unmatched_counties"),
+    per_county = d.groupBy("state", "county").agg(
+        F.count(F.lit(1)).alias("_rows"),
+        F.count_if(~F.col("matched")).alias("_unmatched"),
+    )
+    return per_county.groupBy("state").agg(
+        F.sum("_rows").alias("county_rows"),
+        F.sum("_unmatched").alias("unmatched_rows"),
+        F.count_if(F.col("_unmatched") > 0).alias("unmatched_counties"),
     )
 
 
