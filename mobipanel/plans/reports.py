@@ -64,7 +64,7 @@ def rank_state_density(spark: SparkSession, root: str) -> DataFrame:
 
 def _two_ranks(df: DataFrame, first: tuple[str, str], second: tuple[str, str], keys: list[str]) -> DataFrame:
     df = with_position(df, [first[0], *keys], first[1])
-    # Derived from the first numbering's checkpointed input: reproducible as is.
+    # Derived from the first numbering's stored input: reproducible as is.
     df = with_position(df, [second[0], *keys], second[1], stable_input=True)
     return df.withColumns({first[1]: F.col(first[1]).cast("int"), second[1]: F.col(second[1]).cast("int")})
 
