@@ -55,3 +55,16 @@ def test_residuals_add_up(models):
                                                                     "prediction", "cases").collect()
     assert len(rows) == p
     assert all(r.residual + r.prediction == pytest.approx(r.cases) for r in rows)
+
+
+def test_holdout_metrics_match_brute_force(models):
+    rows = models.predictions.where("cases IS NOT NULL").select("model", "prediction", "cases").collect()
+    got = {r.model: r for r in models.holdout_metrics().collect()}
+    for name in MODEL_FEATURES:
+        pairs = [(r.cases, r.prediction) for r in rows if r.model == name]
+        n = len(pairs)
+        mean = sum(y for y, _ in pairs) / n
+        sse = sum((y - p) ** 2 for y, p in pairs)
+        sst = sum((y - mean) ** 2 for y, _ in pairs)
+        assert got[name].rmse == pytest.approx((sse / n) ** 0.5, rel=1e-9)
+        assert got[name].r2 == pytest.approx(1 - sse / sst, rel=1e-9)
