@@ -11,7 +11,7 @@ row count of the feed that bounds them is small enough.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 MOBILITY_COLUMNS = ["mobility_type", "mobility_change", "m50", "m50_index"]
@@ -193,8 +193,16 @@ def state_day_policy(cases: DataFrame, decoded: DataFrame, prefix: str = "") ->
     mobility side meets one join instead of two.
     """
     fatal = F.col("fatalities")
-    same_day = Window.partitionBy("province_state", "date", "fatalities")
-    counted = cases.where(fatal.isNotNull()).withColumn("copies", F.count(F.lit(1)).over(same_day))
+    reported = cases.where(fatal.isNotNull())
+    # A grouped count (combined map-side) rather than a window, so a state-day
+    # holding a large share of the rows is pre-aggregated before the shuffle.
+    copies = reported.groupBy(
+        F.col("province_state").alias("_c_state"), F.col("date").alias("_c_date"),
+        F.col("fatalities").alias("_c_fatalities"),
+    ).agg(F.count(F.lit(1)).alias("copies"))
+    same_day = ((F.col("province_state") == F.col("_c_state")) & (F.col("date") == F.col("_c_date"))
+                & (F.col("fatalities") == F.col("_c_fatalities")))
+    counted = reported.join(copies, same_day, "inner")
     p = decoded.where(F.col("current_population").isNotNull()).select(
         F.col("state").alias("_policy_state"),
         F.col("stay_at_home_end_date_as_of_april_28").alias("restriction_end_date_of_april28"),
@@ -213,6 +221,19 @@ def state_day_policy(cases: DataFrame, decoded: DataFrame, prefix: str = "") ->
     )
 
 
+def panel_with_copies(mobility: DataFrame, state_days: DataFrame, prefix: str = "") -> DataFrame:
+    """The panel before repetition: each row carries ``copies``, the number of
+    times it appears in the panel.  Aggregates weight by it instead of
+    emitting every copy."""
+    s = state_days.withColumnsRenamed({"state": "_state", "date": "_date"})
+    cond = (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_date"))
+    joined = mobility.join(s, cond, "inner")
+    keys = [c for c in mobility.columns if c not in MOBILITY_COLUMNS]
+    return joined.select(
+        *keys, f"{prefix}confirmed_cases", f"{prefix}fatalities", *POLICY_COLUMNS, *MOBILITY_COLUMNS, "copies"
+    )
+
+
 def panel(mobility: DataFrame, state_days: DataFrame, prefix: str = "") -> DataFrame:
     """A daily panel: mobility rows joined to ``state_day_policy`` rows on
     (state, date), each result row repeated ``copies`` times."""

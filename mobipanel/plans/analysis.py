@@ -243,9 +243,21 @@ class Analysis:
         """Per county, category and level: means of the mobility change and
         the state rates over the county panel's rows (outlier included).
 
-        Computed over the panel itself: the distance feed is already at
-        county-day grain, so reducing it first saves no rows (measured slower).
+        Computed from the panel before repetition, each row weighted by its
+        number of copies, so the k-squared copies of a re-sent state-day are
+        never emitted.  (Reducing the distance feed first saves no rows: it is
+        already at county-day grain; measured slower.)
         """
+        days = self.rated_state_days.withColumnRenamed("current_restrictions", "_level")
+        rows = self.county_mobility.join(
+            days, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_day")), "inner")
+        rows = rows.withColumnRenamed("_level", "current_restrictions")
+        keys, measures = self._county_category_spec()
+        return aggregates.weighted_means(rows, keys, measures, weight="copies", order=self._county_category_order)
+
+    @cached_property
+    def county_category_means_from_rows(self) -> DataFrame:
+        """The same means computed literally over every county panel row."""
         keys, measures = self._county_category_spec()
         return aggregates.group_means(self.county_rates, keys, measures, order=self._county_category_order)
 
@@ -343,7 +355,8 @@ class Analysis:
     def observations(self) -> DataFrame:
         """Distinct state-day observations of the state panel with both rates:
         undoes the per-category fan-out of the state mobility join."""
-        p = self.state_panel
+        # Distinct rows do not need the panel's copies, so none are emitted.
+        p = panels.panel_with_copies(self.state_mobility, self._state_days(""))
         return p.select(
             "state", "date", "restriction_end_date_of_april28", "religious_restrictions",
             "current_restrictions", "m50", "m50_index",
