@@ -27,8 +27,10 @@ class Settings:
     report_max_iter: int = 10
     # Iterations for a fit that must reach the optimum.
     fit_max_iter: int = 200
-    # Rows a dimension may hold and still be broadcast to every task.
-    broadcast_max_rows: int = 2_000_000
+    # Rows a bounded table may hold and still be broadcast to every task
+    # (the case-side panel table is ~100 bytes a row, so ~50 MB at most);
+    # above it the join falls back to a shuffle.
+    broadcast_max_rows: int = 500_000
     # Relative-accuracy parameter of the approximate quantiles (error ~ 1/accuracy).
     quantile_accuracy: int = 10_000
     # log2 of the sketch size of the approximate distinct counts.

@@ -50,3 +50,22 @@ def test_scans_read_only_needed_columns(spark, data_dir):
     pushed = [line for line in text.splitlines() if "PushedFilters" in line and "country_code" in line]
     assert pushed and "EqualTo(country_code,US)" in pushed[0]
     assert "Not(EqualTo(county,Pocahontas County))" in pushed[0]
+
+
+def test_above_the_bound_joins_fall_back_to_shuffles(spark, data_dir):
+    from dataclasses import replace
+
+    from mobipanel.plans.analysis import Analysis
+    from mobipanel.settings import DEFAULT
+
+    root = os.path.join(data_dir, "sf0.001")
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        tight = Analysis.from_root(spark, root, replace(DEFAULT, broadcast_max_rows=5))
+        assert "BroadcastHashJoin" not in plan_text(tight.county_panel)
+        fallback = sorted(map(tuple, tight.county_panel.collect()), key=repr)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+    usual = sorted(map(tuple, Analysis.from_root(spark, root).county_panel.collect()), key=repr)
+    assert fallback == usual
