@@ -17,8 +17,8 @@ import pyarrow as pa
 SLICE_BYTES = 8 << 20
 WORD_PATTERN = r"[^\x20\x09-\x0D]+"
 
-_SPACE = np.zeros(256, bool)
-_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
+WHITE_SPACE = np.zeros(256, bool)
+WHITE_SPACE[[0x20, 0x09, 0x0A, 0x0B, 0x0C, 0x0D]] = True
 _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
@@ -97,11 +97,12 @@ class Words:
             [None, pa.py_buffer(np.ascontiguousarray(self.starts, np.int64)), pa.py_buffer(self.letters)])
 
 
-def split_words(texts: pa.Array, lower: bool = True) -> Words:
+def split_words(texts: pa.Array, lower: bool = True, breaks: np.ndarray = WHITE_SPACE) -> Words:
+    """``breaks`` tells for each of the 256 byte values whether it separates words."""
     data, text_starts = raw_bytes(texts)
     if lower:
         data = _LOWER[data]
-    space = _SPACE[data]
+    space = breaks[data]
     begins = ~space
     begins[1:] &= space[:-1]
     heads = text_starts[:-1][np.diff(text_starts) > 0]  # a text's first character begins a word, whatever precedes it
