@@ -15,10 +15,10 @@ their union.  The join is exact and goes from cheap to dear:
    by r places, in which partners then share r + 1 shingles; dealt by hash into r
    buckets, two of them meet in one bucket.  So pairs of frequent shingles within
    a bucket are keys as well, a number linear in the document's size.
-4. *Verification.*  The members of a key are compared with one of them first.
-   What links to the same one is connected already; only members that remain
-   apart are compared with the others.  So a large group of copies costs about
-   as many comparisons as it has members, and no link between groups is lost.
+4. *Verification.*  The members of a key are compared with one of them first,
+   which connects most of a large group of copies.  Only members that remain
+   apart are compared with all others, block by block.  So no link between
+   groups is lost, and few pairs of a large group are ever written out.
 """
 
 from __future__ import annotations
@@ -40,6 +40,8 @@ SIMILAR_PERCENT = 80
 FREQUENT = 64
 # Text whose shingles meet in one task.
 RANGE_BYTES = 12 << 20
+# Sets on either side of a block that one task compares, on average.
+_BLOCK_SETS = 256
 _UNIQUE, _RARE, _FREQUENT = 0, 1, 2
 _SETS = "doc_id long, n_shingles long, digest long, own long, rare array<long>, frequent array<long>"
 
@@ -64,6 +66,7 @@ def _slice_rows(batches: Iterable[pa.RecordBatch], ranges: int, size: int) -> It
         for at in range(0, part.num_rows, 65_535):
             docs = part.slice(at, 65_535)
             ids = docs.column("doc_id")
+            known = ids.fill_null(0).to_numpy()
             grams, owner = shingles(split_words(docs.column("text")), size)
             order = np.argsort(grams, kind="stable")
             grams, owner = grams[order], owner[order]
@@ -80,11 +83,11 @@ def _slice_rows(batches: Iterable[pa.RecordBatch], ranges: int, size: int) -> It
             once = heads[times == 1]
             more, more_times = grams[heads[times > 1]], times[times > 1].astype(np.uint32)
             several = np.repeat(times > 1, times)
-            name = int(mix(digests.sum(keepdims=True) + np.uint64(hash(tuple(ids.to_pylist())) & 0xFFFFFFFFFFFF)).view(np.int64)[0])
+            name = int(mix(digests.sum(keepdims=True) + mix(known.view(np.uint64) + np.arange(len(known), dtype=np.uint64)).sum()).view(np.int64)[0])
             bounds = (np.arange(1, ranges, dtype=object) * (1 << 64) // ranges).astype(np.uint64) if ranges > 1 else np.zeros(0, np.uint64)
             cut_once = np.append(np.append(0, np.searchsorted(grams[once], bounds)), len(once))
             cut_more = np.append(np.append(0, np.searchsorted(more, bounds)), len(more))
-            rows = [_pack(counts, digests, grams[several], owner[several].astype(np.uint16), ids.is_valid().to_numpy(zero_copy_only=False), ids.fill_null(0).to_numpy())]
+            rows = [_pack(counts, digests, grams[several], owner[several].astype(np.uint16), ids.is_valid().to_numpy(zero_copy_only=False), known)]
             for k in range(ranges):
                 own = once[cut_once[k] : cut_once[k + 1]]
                 both = slice(cut_more[k], cut_more[k + 1])
@@ -201,7 +204,8 @@ def _key_rows(batches: Iterable[pa.RecordBatch], percent: int) -> Iterator[pa.Re
         for row in batch.to_pylist():
             rare, frequent = (np.array(row[c], np.int64).view(np.uint64) for c in ("rare", "frequent"))
             keys = index_keys(row["n"], row["own"], rare, frequent, percent).view(np.int64)
-            yield pa.record_batch([pa.array(keys), pa.array(np.full(len(keys), row["node"])), pa.array(np.full(len(keys), row["n"]))], ["key", "node", "n"])
+            yield pa.record_batch([pa.array(keys), pa.array(np.full(len(keys), row["node"])), pa.array(np.full(len(keys), row["n"])), pa.array(np.full(len(keys), row["own"]))],
+                ["key", "node", "n", "own"])
 
 
 def _alike(a: Column, b: Column, percent: int) -> Column:
@@ -225,24 +229,79 @@ def similar_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     ``frequent``.  Between members of one connected group not every link is
     listed.
     """
-    keys = sets.mapInArrow(lambda batches: _key_rows(batches, percent), "key long, node long, n long")
+    keys = sets.mapInArrow(lambda batches: _key_rows(batches, percent), "key long, node long, n long, own long")
     keys = stored(keys, "index keys")
-    heads = keys.groupBy("key").agg(F.min(F.struct("node", "n")).alias("head"), F.count(F.lit(1)).alias("_members")).where("_members > 1")
-    keys = stored(keys.join(heads, "key").select("key", "node", "n", "head"), "shared index keys")
-    first = keys.where((F.col("node") != F.col("head.node")) & _alike(F.col("n"), F.col("head.n"), percent))
-    stars = stored(_verified(first.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct(), sets, percent), "links to heads")
-    # Nodes that link to the same head are one hub.
-    hubs = stars.groupBy(F.col("b").alias("node")).agg(F.min("a").alias("hub"))
-    placed = keys.select("key", "node", "n").join(hubs, "node", "left").withColumn("hub", F.coalesce("hub", "node"))
-    over = hubs.select(F.col("node").alias("_hub"), F.col("hub").alias("_over"))
-    placed = stored(placed.join(over, F.col("hub") == F.col("_hub"), "left").select("key", "node", "n", F.coalesce("_over", "hub").alias("hub")), "hubs")
-    main = placed.groupBy("key", "hub").count().groupBy("key").agg(F.max_by("hub", F.struct("count", "hub")).alias("main"), F.count(F.lit(1)).alias("_hubs")).where("_hubs > 1").drop("_hubs")
-    split = placed.join(main, "key")
-    apart = split.where("hub != main").select("key", F.col("node").alias("a"), F.col("n").alias("n_a"), F.col("hub").alias("hub_a"))
-    others = split.select("key", F.col("node").alias("b"), F.col("n").alias("n_b"), F.col("hub").alias("hub_b"), "main")
-    rest = apart.join(others, "key").where(
-        (F.col("hub_a") != F.col("hub_b")) & ((F.col("hub_b") == F.col("main")) | (F.col("a") < F.col("b"))) & _alike(F.col("n_a"), F.col("n_b"), percent))
-    return stars.union(_verified(rest.select(F.least("a", "b").alias("a"), F.greatest("a", "b").alias("b")).distinct(), sets, percent))
+    shared = keys.groupBy("key").count().where("count > 1").select("key")
+    placed = stored(keys.join(shared, "key").withColumn("hub", F.col("node")), "shared index keys")
+    near = _main_hubs(placed)
+    pairs = near.where((F.col("node") != F.col("head.node")) & _alike(F.col("n"), F.col("head.n"), percent))
+    pairs = pairs.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
+    links = stored(_verified(pairs, sets, percent), "links to heads")
+    roots = components(links).select(F.col("node").alias("_node"), "root")
+    placed = placed.drop("hub").join(roots, F.col("node") == F.col("_node"), "left").withColumn("hub", F.coalesce("root", "node"))
+    members = _main_hubs(placed).select("main", "node", (F.col("hub") != F.col("main")).alias("apart")).distinct()
+    return links.union(_compared(stored(members, "sets apart from their hub"), sets, percent))
+
+
+def _main_hubs(placed: DataFrame) -> DataFrame:
+    """The rows of keys with several hubs, with the key's largest hub (``main``)
+    and a member of it: the one with the fewest shingles of its own, which is
+    nearest to the others (``head``)."""
+    hubs = placed.groupBy("key", "hub").agg(F.count(F.lit(1)).alias("_size"), F.min(F.struct("own", "node", "n")).alias("_head"))
+    main = hubs.groupBy("key").agg(F.min(F.struct(-F.col("_size"), "_head", "hub")).alias("_main"), F.count(F.lit(1)).alias("_hubs"))
+    main = main.where("_hubs > 1").select("key", F.col("_main.hub").alias("main"), F.col("_main._head").alias("head"))
+    return placed.join(main, "key")
+
+
+def _compared(members: DataFrame, sets: DataFrame, percent: int) -> DataFrame:
+    """Compare what is apart from a hub with all that shares a key with the hub,
+    in blocks of both: a block's sets travel once for each block opposite, not
+    once for each pair."""
+    sizes = members.groupBy("main").agg(F.count_if("apart").alias("_apart"), F.count(F.lit(1)).alias("_all")).where("_apart > 0")
+    sizes = sizes.select("main", F.ceil(F.col("_apart") / _BLOCK_SETS).alias("_rows"), F.ceil(F.col("_all") / _BLOCK_SETS).alias("_columns"))
+    placed = members.join(sizes, "main")
+    place = F.xxhash64("node")
+    as_row = placed.where("apart").select(
+        "main", F.pmod(place, F.col("_rows")).alias("row"), F.explode(F.sequence(F.lit(0), F.col("_columns") - 1)).alias("column"), "node", F.lit(True).alias("is_row"))
+    as_column = placed.select(
+        "main", F.explode(F.sequence(F.lit(0), F.col("_rows") - 1)).alias("row"), F.pmod(place, F.col("_columns")).alias("column"), "node", F.lit(False).alias("is_row"))
+    filled = as_row.unionByName(as_column).join(sets.select("node", "n", F.concat("rare", "frequent").alias("shingles")), "node")
+    return filled.groupBy("main", "row", "column").applyInArrow(lambda rows: _block_links(rows, percent), "a long, b long")
+
+
+def _block_links(rows: pa.Table, percent: int) -> pa.Table:
+    """Links that connect whatever the similar pairs of one block connect."""
+    is_row = rows.column("is_row").to_numpy()
+    node, n = rows.column("node").to_numpy(), rows.column("n").to_numpy()
+    lists = rows.column("shingles").combine_chunks()
+    sizes = np.diff(lists.offsets.to_numpy())
+    owner = np.repeat(np.arange(len(node)), sizes)
+    _, gram = np.unique(lists.flatten().to_numpy(), return_inverse=True)
+    order = np.argsort(gram, kind="stable")
+    gram, owner = gram[order], owner[order]
+    both = np.zeros((is_row.sum(), (~is_row).sum()), np.float32)
+    for start in range(0, int(gram[-1]) + 1 if len(gram) else 0, 8192):
+        part = slice(*np.searchsorted(gram, [start, start + 8192]))
+        table = np.zeros((len(node), 8192), np.float32)
+        table[owner[part], gram[part] - start] = 1
+        both += table[is_row] @ table[~is_row].T
+    total = n[is_row][:, None] + n[~is_row][None, :]
+    a, b = np.nonzero((both * 100 >= (total - both) * percent) & (node[is_row][:, None] != node[~is_row][None, :]))
+    above = list(range(len(node)))
+
+    def top(i: int) -> int:
+        while above[i] != i:
+            above[i] = above[above[i]]
+            i = above[i]
+        return i
+
+    kept = []
+    for i, k in zip(np.flatnonzero(is_row)[a].tolist(), np.flatnonzero(~is_row)[b].tolist(), strict=True):
+        if (x := top(i)) != (y := top(k)):
+            above[x] = y
+            kept.append((i, k))
+    kept = np.array(kept, np.int64).reshape(-1, 2)
+    return pa.table({"a": node[kept[:, 0]], "b": node[kept[:, 1]]})
 
 
 def near_duplicates(docs: DataFrame, size: int = SHINGLE_WORDS, percent: int = SIMILAR_PERCENT) -> DataFrame:
