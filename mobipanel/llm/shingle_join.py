@@ -31,6 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobipanel.llm.components import components
+from mobipanel.llm.packing import pack, unpack
 from mobipanel.llm.storage import stored
 from mobipanel.llm.words import mix, shingles, slices, split_words
 
@@ -46,19 +47,6 @@ _UNIQUE, _RARE, _FREQUENT = 0, 1, 2
 _SETS = "doc_id long, n_shingles long, digest long, own long, rare array<long>, frequent array<long>"
 
 
-def _pack(*arrays: np.ndarray) -> bytes:
-    return np.array([a.nbytes for a in arrays], np.int64).tobytes() + b"".join(a.tobytes() for a in arrays)
-
-
-def _unpack(data: bytes, *types) -> list[np.ndarray]:
-    sizes = np.frombuffer(data, np.int64, len(types))
-    at, out = 8 * len(types), []
-    for size, kind in zip(sizes, types, strict=True):
-        out.append(np.frombuffer(data, kind, size // np.dtype(kind).itemsize, at))
-        at += int(size)
-    return out
-
-
 def _slice_rows(batches: Iterable[pa.RecordBatch], ranges: int, size: int) -> Iterator[pa.RecordBatch]:
     """Each slice of documents as one row for each range of its shingles, and one
     row (with a negative range) of what it has to remember."""
@@ -87,11 +75,11 @@ def _slice_rows(batches: Iterable[pa.RecordBatch], ranges: int, size: int) -> It
             bounds = (np.arange(1, ranges, dtype=object) * (1 << 64) // ranges).astype(np.uint64) if ranges > 1 else np.zeros(0, np.uint64)
             cut_once = np.append(np.append(0, np.searchsorted(grams[once], bounds)), len(once))
             cut_more = np.append(np.append(0, np.searchsorted(more, bounds)), len(more))
-            rows = [_pack(counts, digests, grams[several], owner[several].astype(np.uint16), ids.is_valid().to_numpy(zero_copy_only=False), known)]
+            rows = [pack(counts, digests, grams[several], owner[several].astype(np.uint16), ids.is_valid().to_numpy(zero_copy_only=False), known)]
             for k in range(ranges):
                 own = once[cut_once[k] : cut_once[k + 1]]
                 both = slice(cut_more[k], cut_more[k + 1])
-                rows.append(_pack(grams[own], owner[own].astype(np.uint16), more[both], more_times[both]))
+                rows.append(pack(grams[own], owner[own].astype(np.uint16), more[both], more_times[both]))
             yield pa.record_batch(
                 [pa.array([name] * len(rows)), pa.array([-1 - name % ranges, *range(ranges)], pa.int32()), pa.array(rows, pa.binary())],
                 ["slice", "range", "data"])
@@ -101,7 +89,7 @@ def _recurring(rows: pa.Table) -> pa.Table:
     """What each slice has to know about its shingles of one range."""
     if not rows.num_rows or rows.column("range")[0].as_py() < 0:
         return rows.select(["slice", "range", "data"])
-    parts = [_unpack(d, np.uint64, np.uint16, np.uint64, np.uint32) for d in rows.column("data").to_pylist()]
+    parts = [unpack(d, np.uint64, np.uint16, np.uint64, np.uint32) for d in rows.column("data").to_pylist()]
     grams = np.concatenate([a for once, _, more, _ in parts for a in (once, more)])
     times = np.concatenate([a for once, _, _, n in parts for a in (np.ones(len(once), np.uint32), n)])
     order = np.argsort(grams, kind="stable")
@@ -117,7 +105,7 @@ def _recurring(rows: pa.Table) -> pa.Table:
         own, at = kinds[at : at + len(once)], at + len(once)
         both, at = kinds[at : at + len(more)], at + len(more)
         kept = own > _UNIQUE
-        answers.append(_pack(once[kept], owner[kept], own[kept], more, both))
+        answers.append(pack(once[kept], owner[kept], own[kept], more, both))
     return pa.table({"slice": rows.column("slice"), "range": rows.column("range"), "data": pa.array(answers, pa.binary())})
 
 
@@ -131,9 +119,9 @@ def _set_rows(rows: pa.Table, percent: int) -> pa.Table:
     head, answers = None, []
     for number, data in zip(rows.column("range").to_pylist(), rows.column("data").to_pylist(), strict=True):
         if number < 0:
-            head = _unpack(data, np.int64, np.uint64, np.uint64, np.uint16, np.bool_, np.int64)
+            head = unpack(data, np.int64, np.uint64, np.uint64, np.uint16, np.bool_, np.int64)
         else:
-            answers.append(_unpack(data, np.uint64, np.uint16, np.uint8, np.uint64, np.uint8))
+            answers.append(unpack(data, np.uint64, np.uint16, np.uint8, np.uint64, np.uint8))
     counts, digests, several, several_owner, valid, ids = head
     more = np.concatenate([a[3] for a in answers])
     order = np.argsort(more)

@@ -23,7 +23,7 @@ _LOWER = np.arange(256, dtype=np.uint8)
 _LOWER[65:91] += 32
 
 _random = np.random.default_rng(20240607)
-_BYTE_KEYS = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
+BYTE_KEYS = _random.integers(1, 2**63, 256, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _STEP_POWERS = np.cumprod(np.full(64, _STEP))
 _GRAM_KEYS = _random.integers(1, 2**63, 16, dtype=np.uint64) * np.uint64(2) + np.uint64(1)
@@ -88,7 +88,7 @@ class Words:
         powers = _STEP_POWERS
         if (longest := int(lengths.max())) > len(powers):
             powers = np.cumprod(np.full(longest, _STEP))
-        return mix(np.add.reduceat(_BYTE_KEYS[self.letters] * powers[place], self.starts[:-1]))
+        return mix(np.add.reduceat(BYTE_KEYS[self.letters] * powers[place], self.starts[:-1]))
 
     def array(self) -> pa.LargeBinaryArray:
         """The words as one Arrow array."""
