@@ -13,7 +13,9 @@ from __future__ import annotations
 import io
 import json
 import os
+import sys
 import uuid
+from array import array
 from collections.abc import Iterable, Iterator
 from functools import lru_cache
 
@@ -34,7 +36,7 @@ END_ID = 2
 # Ids in a file, about; a longer document is not cut.
 FILE_TOKENS = 8 << 20
 _BLOCK_BYTES = 1 << 15
-_CACHED_WORDS = 1 << 20
+_CACHED_WORDS = 800_000
 
 
 def pack_ids(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> bytes:
@@ -157,7 +159,8 @@ class Encoder:
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
         self.tokenizer.encode_special_tokens = True
-        self.known: dict[bytes, np.ndarray] = {}
+        # Spark reuses its Python processes: what one task has encoded serves the next.
+        self.known: dict[bytes, bytes] = sys.modules.setdefault("_encoded_words", {}).setdefault(path, {})
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
@@ -170,10 +173,10 @@ class Encoder:
         for at in range(0, len(new), 10_000):
             part = new[at : at + 10_000]
             for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.known[word] = np.array(found.ids, np.uint32)
+                self.known[word] = array("I", found.ids).tobytes()
         ids = [self.known[w] for w in distinct]
-        sizes = np.array([len(i) for i in ids], np.int64)
-        starts, pool = np.cumsum(sizes) - sizes, np.concatenate([*ids, np.zeros(0, np.uint32)])
+        sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
+        starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.uint32)
         which = coded.indices.to_numpy().astype(np.int64)
         taken = sizes[which]
         before = np.append(0, np.cumsum(taken))
@@ -250,7 +253,8 @@ def read_tokens(files: DataFrame, folder: str) -> DataFrame:
                         pa.LargeBinaryArray.from_buffers(pa.large_binary(), len(cut) - 1, [None, pa.py_buffer(offsets), pa.py_buffer(data)]).cast(pa.binary())],
                         ["doc_id", "start", "n_tokens", "ids"])
 
-    return files.repartition("path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
+    # A given number of partitions is kept: one file for each, about.
+    return files.repartition(max(1, files.count()), "path").mapInArrow(read, "doc_id long, start long, n_tokens long, ids binary")
 
 
 def document_tokens(spark: SparkSession, sf_dir: str, tokenizer_dir: str | None = None) -> DataFrame:
