@@ -225,8 +225,9 @@ def similar_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     pairs = near.where((F.col("node") != F.col("head.node")) & _alike(F.col("n"), F.col("head.n"), percent))
     pairs = pairs.select(F.col("head.node").alias("a"), F.col("node").alias("b")).distinct()
     links = stored(_verified(pairs, sets, percent), "links to heads")
-    roots = components(links).select(F.col("node").alias("_node"), "root")
-    placed = placed.drop("hub").join(roots, F.col("node") == F.col("_node"), "left").withColumn("hub", F.coalesce("root", "node"))
+    # What links to one head is one hub; the head itself belongs to it as well.
+    hubs = links.select(F.col("b").alias("_node"), F.col("a").alias("_hub")).union(links.select("a", "a")).groupBy("_node").agg(F.min("_hub").alias("_hub"))
+    placed = placed.drop("hub").join(hubs, F.col("node") == F.col("_node"), "left").withColumn("hub", F.coalesce("_hub", "node"))
     members = _main_hubs(placed).select("main", "node", (F.col("hub") != F.col("main")).alias("apart")).distinct()
     return links.union(_compared(stored(members, "sets apart from their hub"), sets, percent))
 
