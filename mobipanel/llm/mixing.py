@@ -162,8 +162,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = WEIGHTS, max_repea
 def take(docs: DataFrame, copies: DataFrame) -> DataFrame:
     """The mixed corpus: each row of ``docs`` as often as ``copies`` says."""
     decided = copies.where("copies > 0").select(F.col("source").alias("_source"), F.col("doc_id").alias("_doc_id"), F.col("copies").alias("_copies"))
-    kept = docs.join(decided, F.col("source").eqNullSafe(F.col("_source")) & F.col("doc_id").eqNullSafe(F.col("_doc_id")))
-    return kept.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select(*[docs[c] for c in docs.columns])
+    rows = docs.select(F.struct("*").alias("row"))
+    kept = rows.join(decided, F.col("row.source").eqNullSafe(F.col("_source")) & F.col("row.doc_id").eqNullSafe(F.col("_doc_id")))
+    return kept.select("row", F.explode(F.sequence(F.lit(1), F.col("_copies")))).select("row.*")
 
 
 def document_mix(spark: SparkSession, sf_dir: str) -> DataFrame:

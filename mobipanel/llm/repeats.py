@@ -181,8 +181,7 @@ def cut(text: bytes, runs: list[dict] | None) -> tuple[list[dict], bytes]:
     return whole, b"".join(text[a:b] for a, b in zip(edges[::2], edges[1::2], strict=True))
 
 
-@F.arrow_udf(f"removed {_RUNS}, kept binary")
-def _cut(texts: pa.Array, runs: pa.Array) -> pa.Array:
+def _cut_all(texts: pa.Array, runs: pa.Array) -> pa.Array:
     done = [cut(t.as_buffer().to_pybytes(), r) for t, r in zip(texts, runs.to_pylist(), strict=True)]
     return pa.StructArray.from_arrays(
         [pa.array([d[0] for d in done], pa.list_(pa.struct([("start", pa.int32()), ("stop", pa.int32())]))), pa.array([d[1] for d in done], pa.binary())],
@@ -240,7 +239,8 @@ def without_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     texts = named.repartition("doc")
     strings = repeated_strings(texts, singles, size)
     runs = spans.where("start is not null").select("doc", "start", "stop").union(strings).groupBy("doc").agg(F.collect_list(F.struct("start", "stop")).alias("runs"))
-    done = texts.join(runs, "doc", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), _cut(F.col("text").cast("binary"), "runs").alias("_done"))
+    cut_all = F.arrow_udf(_cut_all, f"removed {_RUNS}, kept binary")
+    done = texts.join(runs, "doc", "left").select("doc_id", F.octet_length("text").cast("long").alias("n_bytes"), cut_all(F.col("text").cast("binary"), "runs").alias("_done"))
     return done.select("doc_id", "n_bytes", "_done.removed", "_done.kept")
 
 

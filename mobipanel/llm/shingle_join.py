@@ -320,7 +320,7 @@ def one_of_each(docs: DataFrame) -> DataFrame:
     """The rows of ``docs`` without near duplicates: of each group, the document
     with the smallest doc_id stays."""
     found = near_duplicates(docs).where("doc_id = component_id or doc_id is null").select(F.col("doc_id").alias("_kept")).distinct()
-    return docs.join(found, F.col("doc_id").eqNullSafe(F.col("_kept")), "left_semi")
+    return docs.select(F.struct("*").alias("row")).join(found, F.col("row.doc_id").eqNullSafe(F.col("_kept")), "left_semi").select("row.*")
 
 
 def document_components(spark: SparkSession, sf_dir: str) -> DataFrame:

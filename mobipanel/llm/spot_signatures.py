@@ -88,7 +88,7 @@ def beside_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     spark = docs.sparkSession
     parts = int(spark.conf.get("spark.sql.shuffle.partitions")) * _PARTS_PER_PARTITION
     cuts = docs.agg(F.percentile_approx("doc_id", [k / parts for k in range(1, parts)] or [0.5], 100 * parts)).first()[0] or []
-    splits = [-float("inf"), *sorted({float(c) for c in cuts}), float("inf")]
+    splits = [-float("inf"), *sorted({float(c) for c in cuts} or {0.0}), float("inf")]
     # A part's number grows as doc_id falls; null ids come last.
     placed = Bucketizer(splits=splits, inputCol="_id", outputCol="_bucket", handleInvalid="keep").transform(docs.withColumn("_id", F.col("doc_id").cast("double")))
     number = F.when(F.col("doc_id").isNull(), F.lit(len(splits))).otherwise(F.lit(len(splits)) - F.col("_bucket") - 1).cast("int")
