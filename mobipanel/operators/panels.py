@@ -95,8 +95,7 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
     different states stay apart.  A county-day must be in both feeds.
 
     Both feeds grow with the data, so they always meet in a shuffle join
-    (hash tables built from the distance side, about one row per county-day)
-    rather than a broadcast picked from a file-size estimate.  The keys
+    (a sort-merge join, which can spill) rather than a broadcast picked from a file-size estimate.  The keys
     include county and date, so one hot state spreads over many partitions;
     a hot county-day is split by adaptive skew handling.
     """
@@ -107,7 +106,7 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
         "mobility_type",
         "mobility_change",
     )
-    d = distance.select("state", "county", "date", "m50", "m50_index").hint("shuffle_hash")
+    d = distance.select("state", "county", "date", "m50", "m50_index").hint("merge")
     cond = (
         (F.col("date") == F.col("_date"))
         & (F.col("county") == F.col("_location"))

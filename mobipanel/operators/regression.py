@@ -188,8 +188,8 @@ def _coordinate_descent(R, c, w, l1, l2, tol, max_sweeps) -> np.ndarray:
             change = max(change, abs(new - w[j]))
             w[j] = new
         if change <= tol * max(1.0, float(np.max(np.abs(w)))):
-            break
-    return w
+            return w
+    raise RuntimeError(f"the weights still move after {max_sweeps} sweeps")
 
 
 def solve_elastic_net(m: Moments, lam: float, alpha: float, tol: float = 1e-10,

@@ -9,13 +9,15 @@ tables under a store root:
     <store>/model/features.parquet    the model's feature table
 
 Writes replace earlier output, so a rerun never appends a second copy.
-``run_batch`` resumes after a stop: a stage whose tables all carry Spark's
-commit marker is skipped, and the first incomplete stage and all later ones
-are run again, replacing any partial output.
+``run_batch`` resumes after a stop.  Each finished stage leaves a record of what
+it was made from: the source files, the settings and the record of the stage
+before.  A stage is skipped only if its record still matches and its tables all
+carry Spark's commit marker; otherwise it and all later ones run again.
 """
 
 from __future__ import annotations
 
+import hashlib
 from collections.abc import Callable
 from functools import reduce
 
@@ -27,7 +29,7 @@ from mobipanel.plans.analysis import Analysis
 from mobipanel.plans.model import CaseModels
 from mobipanel.settings import DEFAULT, Settings
 from mobipanel.sources import schemas
-from mobipanel.sources.storage import is_committed, new_run_folder, store_all
+from mobipanel.sources.storage import file_list, is_committed, job_folder, read_text, store_all, write_text
 from mobipanel.sources.tables import read_feeds, read_table, table_path
 
 FEEDS = list(schemas.FEEDS)
@@ -117,27 +119,31 @@ def run_batch(spark: SparkSession, source_root: str, store_root: str, settings:
         "panels": lambda: build_panels(spark, clean_root, store_root, settings=settings),
         "features": lambda: build_features(spark, clean_root, store_root, settings),
     }
-    redo = False
+    redo, made_from = False, repr((file_list(spark, [table_path(source_root, n) for n in FEEDS]), settings))
     for stage, tables in stages.items():
-        redo = redo or not all(is_committed(spark, p) for p in tables.values())
+        made_from = hashlib.sha256(f"{stage} {made_from}".encode()).hexdigest()
+        record = f"{store_root.rstrip('/')}/records/{stage}"
+        redo = redo or read_text(spark, record) != made_from or not all(is_committed(spark, p) for p in tables.values())
         if redo:
+            write_text(spark, record, "unfinished")
             if on_stage is not None:
                 on_stage(stage)
             runners[stage]()
+            write_text(spark, record, made_from)
     every = {name: path for tables in stages.values() for name, path in tables.items()}
     return _row_counts(spark, every)
 
 
 # ---- queries ------------------------------------------------------------------------------------
 def ingest_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Store the five feeds as raw tables in a fresh run folder; rows per table."""
-    stored = ingest(spark, root, new_run_folder(spark, "ingest"))
+    """Store the five feeds as raw tables in the job's folder; rows per table."""
+    stored = ingest(spark, root, job_folder(spark, "ingest", root))
     return _row_counts(spark, stored)
 
 
 def clean_feeds(spark: SparkSession, root: str) -> DataFrame:
-    """Store the five cleaned feeds in a fresh run folder; rows in and out per table."""
-    stored = clean(spark, root, new_run_folder(spark, "clean"))
+    """Store the five cleaned feeds in the job's folder; rows in and out per table."""
+    stored = clean(spark, root, job_folder(spark, "clean", root))
     rows_in = _row_counts(spark, {n: table_path(root, n) for n in FEEDS}, "rows_in")
     rows_out = _row_counts(spark, stored, "rows_out")
     return rows_in.join(rows_out, "table").select("table", "rows_in", "rows_out")
@@ -145,13 +151,13 @@ def clean_feeds(spark: SparkSession, root: str) -> DataFrame:
 
 def parquet_raw(spark: SparkSession, root: str) -> DataFrame:
     """Store the raw feeds and return the case table read back from storage."""
-    stored = ingest(spark, root, new_run_folder(spark, "raw"))
+    stored = ingest(spark, root, job_folder(spark, "raw", root))
     return read_table(spark, stored["case_reports"])
 
 
 def parquet_clean(spark: SparkSession, root: str) -> DataFrame:
     """Store the cleaned feeds and return the cleaned case table read back."""
-    stored = clean(spark, root, new_run_folder(spark, "clean"))
+    stored = clean(spark, root, job_folder(spark, "parquet-clean", root))
     return read_table(spark, stored["case_reports"])
 
 
@@ -162,7 +168,7 @@ def parquet_scan(spark: SparkSession, root: str) -> DataFrame:
 
 def build_state_panel(spark: SparkSession, root: str) -> DataFrame:
     """Clean, decode and join into the state panel, store it, return it read back."""
-    run = new_run_folder(spark, "state-panel")
+    run = job_folder(spark, "state-panel", root)
     clean(spark, root, run)
     stored = build_panels(spark, _layer(run, "clean"), run, ["policy_decoded", "state_panel"])
     return read_table(spark, stored["state_panel"])
@@ -170,7 +176,7 @@ def build_state_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def build_county_panel(spark: SparkSession, root: str) -> DataFrame:
     """Clean and join into the county panel, store it, return it read back."""
-    run = new_run_folder(spark, "county-panel")
+    run = job_folder(spark, "county-panel", root)
     clean(spark, root, run)
     stored = build_panels(spark, _layer(run, "clean"), run, ["policy_decoded", "county_panel"])
     return read_table(spark, stored["county_panel"])
@@ -178,7 +184,7 @@ def build_county_panel(spark: SparkSession, root: str) -> DataFrame:
 
 def case_model_job(spark: SparkSession, root: str) -> DataFrame:
     """Observations -> indexers -> stored feature table -> split -> both fits -> metrics."""
-    run = new_run_folder(spark, "case-model")
+    run = job_folder(spark, "case-model", root)
     models = CaseModels.from_root(spark, root, store_root=_layer(run, "model"))
     return models.job_report()
 

@@ -24,7 +24,7 @@ from pyspark.sql import functions as F
 from mobipanel.operators import aggregates, features, regression
 from mobipanel.plans.analysis import Analysis
 from mobipanel.settings import DEFAULT, Settings
-from mobipanel.sources.storage import checkpoint_root, new_run_folder, store_and_reread
+from mobipanel.sources.storage import checkpoint_root, job_folder, store_and_reread
 from mobipanel.sources.tables import table_path
 
 MODEL_FEATURES = {"base": features.BASE_FEATURES, "extended": features.EXTENDED_FEATURES}
@@ -143,7 +143,9 @@ class CaseModels:
         return regression.fit_metrics(self.training_scored, LABEL, keys=["model"])
 
     def holdout_metrics(self) -> DataFrame:
-        return regression.fit_metrics(self.predictions, LABEL, keys=["model"])
+        found = regression.fit_metrics(self.predictions, LABEL, keys=["model"])
+        every = self.spark.createDataFrame([(name,) for name in MODEL_FEATURES], "model STRING")
+        return every.join(found, "model", "left")
 
     def row_counts(self) -> DataFrame:
         """Training and test rows used per model (null labels left out)."""
@@ -185,8 +187,8 @@ def drop_columns(spark: SparkSession, root: str) -> DataFrame:
 
 
 def materialize_features(spark: SparkSession, root: str) -> DataFrame:
-    """Store the feature table in a fresh run folder and continue from the stored copy."""
-    store = new_run_folder(spark, "features")
+    """Store the feature table in the job's folder and continue from the stored copy."""
+    store = job_folder(spark, "features", root)
     return CaseModels.from_root(spark, root, store_root=store).stored_features
 
 

@@ -9,7 +9,7 @@ from __future__ import annotations
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
-from pyspark.sql.types import StructType
+from pyspark.sql.types import DoubleType, StringType, StructField, StructType
 
 # Reader options shared by files and single lines: RFC 4180 quoting (a
 # doubled quote inside quotes is a literal quote), empty field = null, no
@@ -23,6 +23,8 @@ CSV_READ_OPTIONS = {
     "dateFormat": "yyyy-MM-dd",
 }
 
+DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
+
 # Writer options that keep text exact on a round trip.
 CSV_WRITE_OPTIONS = {
     "header": "true",
@@ -63,10 +65,17 @@ def write_csv(df: DataFrame, path: str) -> None:
 def parse_csv_line(line: Column, schema: StructType, date_format: str = "yyyy-MM-dd") -> Column:
     """Parse one delivered line into a struct of the declared fields.
 
-    Missing trailing fields are null and extra fields are dropped.
+    Missing trailing fields are null and extra fields are dropped.  A decimal
+    field must be written in digits, with an exponent if any; other spellings
+    that a JVM would take for a number, such as ``12d`` or ``0x1p3``, are null.
     """
     options = dict(CSV_READ_OPTIONS, dateFormat=date_format)
-    return F.from_csv(line, schema.simpleString(), options)
+    decimals = {f.name for f in schema.fields if isinstance(f.dataType, DoubleType)}
+    read_as = StructType([StructField(f.name, StringType() if f.name in decimals else f.dataType) for f in schema.fields])
+    fields = F.from_csv(line, read_as.simpleString(), options)
+    return F.struct(*[
+        (F.when(fields[f.name].rlike(DECIMAL), fields[f.name].try_cast("double")) if f.name in decimals else fields[f.name]).alias(f.name)
+        for f in schema.fields])
 
 
 def parse_lines(

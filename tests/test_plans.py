@@ -33,13 +33,13 @@ def test_no_cartesian_products_or_python(spark, data_dir, fn):
 
 def test_fact_feeds_meet_in_a_shuffle_join(spark, data_dir):
     text = plan_text(tables.county_mobility(spark, os.path.join(data_dir, "sf0.01")))
-    assert "ShuffledHashJoin" in text
-    assert "BroadcastHashJoin" not in text
+    assert "SortMergeJoin" in text  # it can spill, unlike a hash table of one side
+    assert "ShuffledHashJoin" not in text and "BroadcastHashJoin" not in text
 
 
 def test_panel_broadcasts_only_bounded_tables(spark, data_dir):
     text = plan_text(tables.county_panel(spark, os.path.join(data_dir, "sf0.01")))
-    assert "ShuffledHashJoin" in text and "BroadcastHashJoin" in text
+    assert "SortMergeJoin" in text and "BroadcastHashJoin" in text and "ShuffledHashJoin" not in text
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
