@@ -31,7 +31,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobipanel.llm.components import components
-from mobipanel.llm.packing import pack, unpack
+from mobipanel.llm.packing import pack, pack_sorted, unpack, unpack_sorted
 from mobipanel.llm.storage import stored
 from mobipanel.llm.words import mix, shingles, slices, split_words
 
@@ -79,7 +79,7 @@ def _slice_rows(batches: Iterable[pa.RecordBatch], ranges: int, size: int) -> It
             for k in range(ranges):
                 own = once[cut_once[k] : cut_once[k + 1]]
                 both = slice(cut_more[k], cut_more[k + 1])
-                rows.append(pack(grams[own], owner[own].astype(np.uint16), more[both], more_times[both]))
+                rows.append(pack(pack_sorted(grams[own]), owner[own].astype(np.uint16), more[both], more_times[both]))
             yield pa.record_batch(
                 [pa.array([name] * len(rows)), pa.array([-1 - name % ranges, *range(ranges)], pa.int32()), pa.array(rows, pa.binary())],
                 ["slice", "range", "data"])
@@ -89,7 +89,8 @@ def _recurring(rows: pa.Table) -> pa.Table:
     """What each slice has to know about its shingles of one range."""
     if not rows.num_rows or rows.column("range")[0].as_py() < 0:
         return rows.select(["slice", "range", "data"])
-    parts = [unpack(d, np.uint64, np.uint16, np.uint64, np.uint32) for d in rows.column("data").to_pylist()]
+    parts = [unpack(d, np.uint8, np.uint16, np.uint64, np.uint32) for d in rows.column("data").to_pylist()]
+    parts = [(unpack_sorted(once), *rest) for once, *rest in parts]
     grams = np.concatenate([a for once, _, more, _ in parts for a in (once, more)])
     times = np.concatenate([a for once, _, _, n in parts for a in (np.ones(len(once), np.uint32), n)])
     order = np.argsort(grams, kind="stable")
@@ -218,7 +219,6 @@ def similar_sets(sets: DataFrame, percent: int = SIMILAR_PERCENT) -> DataFrame:
     listed.
     """
     keys = sets.mapInArrow(lambda batches: _key_rows(batches, percent), "key long, node long, n long, own long")
-    keys = stored(keys, "index keys")
     shared = keys.groupBy("key").count().where("count > 1").select("key")
     placed = stored(keys.join(shared, "key").withColumn("hub", F.col("node")), "shared index keys")
     near = _main_hubs(placed)

@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import gc
+
 from pyspark.sql import DataFrame
 
 from mobipanel.sources.storage import checkpoint_root
@@ -16,6 +18,10 @@ def stored(rows: DataFrame, name: str) -> DataFrame:
     the job.
     """
     context = rows.sparkSession.sparkContext
+    # Spark deletes the shuffle files of earlier steps once nothing on the driver
+    # refers to them, which a driver with free memory may not notice for long.
+    gc.collect()
+    context._jvm.System.gc()
     checkpoint_root(rows.sparkSession)
     context.setJobDescription(f"store {name}")
     try:
