@@ -41,6 +41,8 @@ SIMILAR_PERCENT = 80
 FREQUENT = 64
 # Text whose shingles meet in one task.
 RANGE_BYTES = 12 << 20
+# Text that one task takes apart at a time.
+_SLICE_BYTES = 4 << 20
 # Sets on either side of a block that one task compares, on average.
 _BLOCK_SETS = 256
 _UNIQUE, _RARE, _FREQUENT = 0, 1, 2
@@ -50,7 +52,7 @@ _SETS = "doc_id long, n_shingles long, digest long, own long, rare array<long>,
 def _slice_rows(batches: Iterable[pa.RecordBatch], ranges: int, size: int) -> Iterator[pa.RecordBatch]:
     """Each slice of documents as one row for each range of its shingles, and one
     row (with a negative range) of what it has to remember."""
-    for part in slices(batches):
+    for part in slices(batches, size=_SLICE_BYTES):
         for at in range(0, part.num_rows, 65_535):
             docs = part.slice(at, 65_535)
             ids = docs.column("doc_id")
