@@ -17,6 +17,7 @@ from mobipanel.functions.predicates import after, exclude_equal, keep_equal
 from mobipanel.functions.rates import per_capita, with_rates
 from mobipanel.operators import aggregates, cleaning, panels
 from mobipanel.settings import DEFAULT, Settings
+from mobipanel.sources.storage import checkpoint_root
 from mobipanel.sources.tables import read_feeds
 
 RATE_COLUMNS = {"cases_density": "confirmed_cases", "fatality_density": "fatalities"}
@@ -43,6 +44,13 @@ class Analysis:
         """Read the five feeds stored as ``<root>/<feed>.parquet``."""
         return cls(spark, read_feeds(spark, root), settings, cleaned)
 
+    def keep_mobility_joins(self) -> None:
+        """Compute the joins of the two big feeds once and checkpoint them; all
+        results built afterwards read these copies."""
+        checkpoint_root(self.spark)
+        self.state_mobility = self.state_mobility.checkpoint(eager=True)
+        self.county_mobility = self.county_mobility.checkpoint(eager=True)
+
     # ---- cleaned feeds -------------------------------------------------
     @cached_property
     def cases(self) -> DataFrame:

@@ -8,8 +8,8 @@ Two models regress cumulative cases on the state-day features:
   near-perfect fit is not a forecast.
 
 Label indexers are fitted on all observations before the date split.  The
-feature table is given a stable copy (checkpoint or a stored table) before
-fitting, so the fits and scorings do not recompute the panel joins.
+observations are checkpointed before fitting, so the fits and scorings do not
+recompute the panel joins.
 """
 
 from __future__ import annotations
@@ -66,15 +66,15 @@ class CaseModels:
 
     @cached_property
     def stored_features(self) -> DataFrame:
-        """The feature table read back from a stable copy.
+        """The feature table over a stable copy.
 
-        With a store root it is written as a table there and re-read;
-        otherwise it is checkpointed to the session's checkpoint folder.
+        With a store root it is written as a table there and re-read.
+        Otherwise the checkpointed observations are that copy: features follow
+        from them row by row.
         """
         if self.store_root is not None:
             return store_and_reread(self.feature_table, table_path(self.store_root, "features"))
-        checkpoint_root(self.spark)
-        return self.feature_table.checkpoint(eager=True)
+        return self.feature_table
 
     @cached_property
     def split(self) -> DataFrame:

@@ -32,13 +32,10 @@ def audit(feeds: dict[str, DataFrame], settings: Settings = DEFAULT) -> DataFram
     """
     code = F.lit(settings.country_code)
     cases = feeds["case_reports"]
-    us = F.coalesce(F.col("country_region") == code, F.lit(False))
-    # Copies: group identical rows (map-side partial counts collapse them early).
-    copies = cases.groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("_n"))
-    case_counts = copies.agg(
-        F.sum(F.when(~us, F.col("_n")).otherwise(0)).cast("long").alias("foreign"),
-        F.sum(F.when(us, F.col("_n") - 1).otherwise(0)).cast("long").alias("copy"),
-    )
+    foreign = cases.agg(F.count_if(~F.coalesce(F.col("country_region") == code, F.lit(False))).alias("foreign"))
+    # Only rows that can be copies are shuffled; identical ones collapse before that.
+    groups = cases.where(F.col("country_region") == code).groupBy(*cases.columns).agg(F.count(F.lit(1)).alias("_n"))
+    copies = groups.agg(F.sum(F.col("_n") - 1).alias("copy"))
     community = feeds["category_mobility"].agg(
         F.count_if(F.col("location").isNull()).alias("null_location"),
         F.count_if(F.col("location").isNotNull() & F.col("parent_loc").isNull()).alias("null_parent"),
@@ -49,7 +46,8 @@ def audit(feeds: dict[str, DataFrame], settings: Settings = DEFAULT) -> DataFram
         F.count_if(us_code & F.col("state").isNull()).alias("null_state"),
     )
     parts = [
-        _unpivot(case_counts, "case_reports", ["foreign", "copy"]),
+        _unpivot(foreign, "case_reports", ["foreign"]),
+        _unpivot(copies, "case_reports", ["copy"]),
         _unpivot(community, "category_mobility", ["null_location", "null_parent"]),
         _unpivot(distance, "travel_distance", ["foreign", "null_state"]),
     ]
@@ -69,18 +67,21 @@ def coverage(analysis: Analysis) -> DataFrame:
     """Whole-state distance rows that lose or lack data on the way into the state panel."""
     d = analysis.whole_state_distance.select("state", "date")
     d = _flagged(d, analysis.state_community, [("location", "state"), ("date", "date")], "has_category")
-    d = _flagged(d, analysis.cases, [("province_state", "state"), ("date", "date")], "has_case")
-    null_fatal = analysis.cases.where(F.col("fatalities").isNull())
-    d = _flagged(d, null_fatal, [("province_state", "state"), ("date", "date")], "has_null_fatalities")
-    with_pop = analysis.policy_decoded.where(F.col("current_population").isNotNull())
-    d = _flagged(d, with_pop, [("state", "state")], "has_policy")
-    return d.agg(
+    case_days = analysis.cases.groupBy(F.col("province_state").alias("_state"), F.col("date").alias("_day")).agg(
+        F.bool_or(F.col("fatalities").isNull()).alias("_null_fatalities"))
+    d = d.join(case_days, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_day")), "left")
+    # Counted per state first, so that one row per state meets the policy table.
+    per_state = d.groupBy("state").agg(
         F.count(F.lit(1)).alias("distance_rows"),
         F.count_if(~F.col("has_category")).alias("no_category"),
-        F.count_if(~F.col("has_case")).alias("no_case"),
-        F.count_if(F.col("has_null_fatalities")).alias("null_fatalities"),
-        F.count_if(~F.col("has_policy")).alias("no_policy"),
+        F.count_if(F.col("_day").isNull()).alias("no_case"),
+        F.count_if("_null_fatalities").alias("null_fatalities"),
     )
+    with_pop = analysis.policy_decoded.where(F.col("current_population").isNotNull())
+    per_state = _flagged(per_state, with_pop, [("state", "state")], "has_policy")
+    per_state = per_state.withColumn("no_policy", F.when(F.col("has_policy"), 0).otherwise(F.col("distance_rows")))
+    counts = ["distance_rows", "no_category", "no_case", "null_fatalities", "no_policy"]
+    return per_state.agg(*[F.coalesce(F.sum(c), F.lit(0)).alias(c) for c in counts])
 
 
 def unmatched_counties(analysis: Analysis) -> DataFrame:

@@ -1,7 +1,8 @@
 """Publishing results under names that SQL statements can query.
 
-Views are session-scoped and point at lazy plans: registering costs nothing,
-and each query on a name runs its plan.  Registering a name again replaces it.
+Views are session-scoped and point at lazy plans: each query on a name runs its
+plan.  ``sql_views`` first checkpoints the joins that many of them share.
+Registering a name again replaces it.
 """
 
 from __future__ import annotations
@@ -66,5 +67,6 @@ def view_row_counts(spark: SparkSession, names: list[str]) -> DataFrame:
 def sql_views(spark: SparkSession, root: str) -> DataFrame:
     """Register the cleaned feeds and derived results as views; rows per name."""
     models = CaseModels.from_root(spark, root)
+    models.analysis.keep_mobility_joins()
     names = register_views(published_tables(models.analysis, models))
     return view_row_counts(spark, names)
