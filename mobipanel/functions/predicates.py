@@ -41,11 +41,3 @@ def keep_null(df: DataFrame, column: str) -> DataFrame:
 def after(df: DataFrame, column: str, cutoff: dt.date) -> DataFrame:
     """Rows dated strictly after ``cutoff``; open-ended, null dates dropped."""
     return df.where(F.col(column) > F.lit(cutoff))
-
-
-def before(df: DataFrame, column: str, cutoff: dt.date) -> DataFrame:
-    return df.where(F.col(column) < F.lit(cutoff))
-
-
-def on_or_after(df: DataFrame, column: str, cutoff: dt.date) -> DataFrame:
-    return df.where(F.col(column) >= F.lit(cutoff))

@@ -28,20 +28,6 @@ def group_means(
     return out.select(*(order or [*keys, *measures]))
 
 
-def mean_of_means(
-    df: DataFrame,
-    inner_keys: list[str],
-    outer_keys: list[str],
-    inner: dict[str, str],
-    outer: dict[str, str],
-    order: list[str] | None = None,
-) -> DataFrame:
-    """Unweighted mean over inner-group means: every inner group weighs the
-    same whatever its row count (not a flat mean over rows)."""
-    means = group_means(df, inner_keys, inner)
-    return group_means(means, outer_keys, outer, order)
-
-
 def describe(df: DataFrame, column: str) -> DataFrame:
     """Count of non-null values, mean, sample standard deviation, min, max."""
     c = F.col(column)

@@ -94,10 +94,10 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
     Counties are identified by (state, county name); same-named counties of
     different states stay apart.  A county-day must be in both feeds.
 
-    Both feeds grow with the data, so they always meet in a shuffle join
-    (a sort-merge join, which can spill) rather than a broadcast picked from a file-size estimate.  The keys
-    include county and date, so one hot state spreads over many partitions;
-    a hot county-day is split by adaptive skew handling.
+    Both feeds grow with the data, so neither is marked for broadcast: Spark picks
+    the join from their sizes, and shuffles them beyond its limit for broadcasts.
+    The keys include county and date, so one hot state spreads over many
+    partitions; a hot county-day is split by adaptive skew handling.
     """
     c = community.select(
         F.col("parent_loc").alias("_parent"),
@@ -106,7 +106,7 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
         "mobility_type",
         "mobility_change",
     )
-    d = distance.select("state", "county", "date", "m50", "m50_index").hint("merge")
+    d = distance.select("state", "county", "date", "m50", "m50_index")
     cond = (
         (F.col("date") == F.col("_date"))
         & (F.col("county") == F.col("_location"))

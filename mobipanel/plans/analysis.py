@@ -303,8 +303,7 @@ class Analysis:
                      F.col("date").alias("_date"))
             .agg(F.count(F.lit(1)).alias("_categories"))
         )
-        d = (exclude_equal(self.distance, "county", outlier)
-             .select("state", "county", "date", "m50", "m50_index").hint("merge"))
+        d = exclude_equal(self.distance, "county", outlier).select("state", "county", "date", "m50", "m50_index")
         cond = ((F.col("state") == F.col("_parent")) & (F.col("county") == F.col("_location"))
                 & (F.col("date") == F.col("_date")))
         county_days = d.join(per_day, cond, "inner")

@@ -1,8 +1,8 @@
-"""Daily development of cases: new counts, readable rates and a forecast."""
+"""Daily development of cases: new counts, readable rates, their link with mobility and a forecast."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobipanel.functions.rates import per_capita
@@ -10,6 +10,9 @@ from mobipanel.operators import features, regression
 from mobipanel.plans.analysis import Analysis
 from mobipanel.plans.model import LABEL, CaseModels
 
+# Days from a mobility value to the case rate that it is compared with.
+CASE_LAGS = (0, 7, 14, 21)
+
 LAGGED_FEATURES = [*features.BASE_FEATURES, "prev_cases", "prev_fatalities"]
 
 RATES_PER_100K = """
@@ -46,6 +49,29 @@ WITH reports AS (
 SELECT *, avg(new_cases) OVER (PARTITION BY province_state ORDER BY date ROWS 6 PRECEDING) AS avg_new_cases FROM changes
 """
 
+MOBILITY_CASE_CORRELATION = f"""
+WITH trend AS ({STATE_DAILY_TREND}), rates AS (
+    SELECT province_state AS state, date, avg_new_cases / nullif(current_population, 0) AS rate
+    FROM trend JOIN state_policy ON province_state = state
+), travel AS (
+    SELECT DISTINCT * FROM travel_distance WHERE country_code = 'US' AND state IS NOT NULL AND county IS NULL
+), rows AS (
+    SELECT state, date, 'm50' AS measure, m50 AS value FROM travel
+    UNION ALL SELECT state, date, 'm50_index', m50_index FROM travel
+    UNION ALL SELECT location, date, mobility_type, mobility_change
+        FROM (SELECT DISTINCT * FROM category_mobility WHERE location IS NOT NULL AND parent_loc = 'United States')
+), mobility AS (
+    SELECT state, date, measure, avg(value) AS value FROM rows GROUP BY ALL
+), pairs AS (
+    SELECT measure, lag_days, CASE WHEN rate IS NOT NULL THEN value END AS value, CASE WHEN value IS NOT NULL THEN rate END AS rate
+    FROM mobility CROSS JOIN unnest([{", ".join(map(str, CASE_LAGS))}]) AS lags(lag_days)
+    LEFT JOIN rates ON rates.state = mobility.state AND rates.date = mobility.date + lag_days
+)
+SELECT measure, lag_days::INTEGER AS lag_days, count(value) AS pairs,
+    CASE WHEN min(value) < max(value) AND min(rate) < max(rate) THEN corr(value, rate) END AS correlation
+FROM pairs GROUP BY ALL
+"""
+
 
 def rates_per_100k(spark: SparkSession, root: str) -> DataFrame:
     """Case and fatality rates per 100,000 residents of every policy case row."""
@@ -56,14 +82,13 @@ def rates_per_100k(spark: SparkSession, root: str) -> DataFrame:
         per_capita(F.col("fatalities") * 100_000, "current_population").alias("fatalities_per_100k"))
 
 
-def state_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+def daily_trend(cases: DataFrame) -> DataFrame:
     """New cases and fatalities per state and calendar day, with a seven-day mean.
 
     Days without a report keep the last running total.  Of several reports for
     one day the one with the largest id counts; corrections may be negative.
     """
-    cases = Analysis.from_root(spark, root).cases.where(F.col("province_state").isNotNull())
-    reports = cases.groupBy("province_state", "date").agg(F.max_by(F.struct("confirmed_cases", "fatalities"), "id").alias("_report"))
+    reports = cases.where(F.col("province_state").isNotNull()).groupBy("province_state", "date").agg(F.max_by(F.struct("confirmed_cases", "fatalities"), "id").alias("_report"))
     days = reports.groupBy("province_state").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
     so_far = Window.partitionBy("province_state").orderBy("date")
     filled = days.join(reports, ["province_state", "date"], "left").select("province_state", "date", *[
@@ -74,6 +99,11 @@ def state_daily_trend(spark: SparkSession, root: str) -> DataFrame:
     return changes.withColumn("avg_new_cases", F.avg("new_cases").over(so_far.rowsBetween(-6, 0)))
 
 
+def state_daily_trend(spark: SparkSession, root: str) -> DataFrame:
+    """The daily trend of each state in the cleaned case feed."""
+    return daily_trend(Analysis.from_root(spark, root).cases)
+
+
 def with_previous_day(observations: DataFrame, cases: DataFrame) -> DataFrame:
     """Add the counts reported for the state's day before (null without a report)."""
     before = cases.groupBy(F.col("province_state").alias("_state"), F.date_add("date", 1).alias("_day")).agg(
@@ -106,3 +136,51 @@ def lagged_case_model(spark: SparkSession, root: str) -> DataFrame:
         F.coalesce(of("train", "rows"), F.lit(0)).alias("train_rows"), F.coalesce(of("test", "rows"), F.lit(0)).alias("test_rows"),
         of("train", "rmse").alias("train_rmse"), of("train", "r2").alias("train_r2"),
         of("test", "rmse").alias("test_rmse"), of("test", "r2").alias("test_r2"))
+
+
+def mobility_measures(distance: DataFrame, community: DataFrame) -> DataFrame:
+    """A state's mobility by day: ``state``, ``date``, ``measure`` and ``value``.
+
+    The measures are ``m50``, ``m50_index`` and each mobility type, as means over the
+    distinct rows of a state-day.  Measures without a value keep a row without a state.
+    """
+    travel = distance.distinct().select("state", "date", F.explode(F.create_map(
+        F.lit("m50"), "m50", F.lit("m50_index"), F.col("m50_index").cast("double"))).alias("measure", "value"))
+    types = community.distinct().select(F.col("location").alias("state"), "date", F.col("mobility_type").alias("measure"), F.col("mobility_change").alias("value"))
+    always = distance.sparkSession.createDataFrame([(None, None, m, None) for m in ("m50", "m50_index")], "state STRING, date DATE, measure STRING, value DOUBLE")
+    return travel.union(types).union(always).groupBy("state", "date", "measure").agg(F.avg("value").alias("value"))
+
+
+def lagged_correlation(measures: DataFrame, rates: DataFrame, lags: tuple[int, ...] = CASE_LAGS) -> DataFrame:
+    """Pearson's correlation of each measure with the same state's ``rate`` some days later.
+
+    A state's later rates are brought to the day of the mobility value first, side by
+    side, so every value meets all lags in one join.  The correlation is null with fewer
+    than two pairs or if a side doesn't vary.
+    """
+    later = rates.select("state", "rate", F.col("date").alias("_day"), F.explode(F.array(*map(F.lit, lags))).alias("_lag"))
+    later = later.groupBy(F.col("state").alias("_state"), F.date_sub("_day", F.col("_lag")).alias("_date")).agg(
+        *(F.max(F.when(F.col("_lag") == lag, F.col("rate"))).alias(f"_rate_{lag}") for lag in lags))
+    pairs = measures.join(later, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_date")), "left")
+
+    def result(lag: int) -> Column:
+        rate = F.col(f"_rate_{lag}")
+        value = F.when(rate.isNotNull(), F.col("value"))
+        rate = F.when(F.col("value").isNotNull(), rate)
+        # Rounding may give a constant a tiny spread, so its values decide whether it varies.
+        varies = (F.min(value) < F.max(value)) & (F.min(rate) < F.max(rate))
+        spread = F.when(varies, F.nullif(F.stddev_pop(value) * F.stddev_pop(rate), F.lit(0.0)))
+        found = F.greatest(F.lit(-1.0), F.covar_pop(value, rate) / spread)
+        found = F.when(spread.isNotNull(), F.least(F.lit(1.0), found))
+        return F.struct(F.lit(lag).alias("lag_days"), F.count(value).alias("pairs"), found.alias("correlation"))
+
+    return pairs.groupBy("measure").agg(F.array(*map(result, lags)).alias("_lags")).select("measure", F.inline("_lags"))
+
+
+def mobility_case_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How each mobility measure goes with new cases per resident now and up to three weeks later."""
+    analysis = Analysis.from_root(spark, root)
+    people = analysis.policy.select("state", "current_population")
+    rates = daily_trend(analysis.cases).join(people, F.col("province_state") == F.col("state")).select(
+        "state", "date", per_capita("avg_new_cases", "current_population").alias("rate"))
+    return lagged_correlation(mobility_measures(analysis.whole_state_distance, analysis.state_community), rates)

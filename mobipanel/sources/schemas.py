@@ -1,4 +1,4 @@
-"""Declared schemas of the five feeds and the raw case text.
+"""Declared schemas of the five feeds, the raw case text and the reports' own tables.
 
 Feeds bind by position, so the order of fields matters.  Every field is
 nullable; nothing here is a key.
@@ -60,6 +60,17 @@ POLICY_CODES = _struct(
 
 CASE_LINES = _struct("line_no BIGINT, line STRING")
 
+POLICY_HISTORY = _struct(
+    "change_id BIGINT, state STRING, start_date DATE, religious_restrictions INT, "
+    "current_restriction INT"
+)
+
+COUNTY_POPULATION = _struct("county_id BIGINT, state STRING, county STRING, population INT")
+
+COUNTY_CASE_REPORTS = _struct(
+    "county_id BIGINT, date DATE, confirmed_cases DOUBLE, fatalities DOUBLE, sent_on DATE"
+)
+
 FEEDS: dict[str, StructType] = {
     "case_reports": CASE_REPORTS,
     "category_mobility": CATEGORY_MOBILITY,
@@ -67,3 +78,10 @@ FEEDS: dict[str, StructType] = {
     "state_policy": STATE_POLICY,
     "policy_codes": POLICY_CODES,
 }
+
+# Tables beside the daily feeds that single reports read.
+REPORT_TABLES: dict[str, StructType] = {
+    "policy_history": POLICY_HISTORY,
+    "county_population": COUNTY_POPULATION,
+    "county_case_reports": COUNTY_CASE_REPORTS,
+}

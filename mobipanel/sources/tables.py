@@ -37,5 +37,10 @@ def read_feeds(spark: SparkSession, root: str) -> dict[str, DataFrame]:
     return {name: read_feed(spark, root, name) for name in schemas.FEEDS}
 
 
+def read_report_table(spark: SparkSession, root: str, name: str) -> DataFrame:
+    """One of the tables that single reports read, with its declared schema."""
+    return read_table(spark, table_path(root, name), schemas.REPORT_TABLES[name])
+
+
 def read_case_lines(spark: SparkSession, root: str) -> DataFrame:
     return read_table(spark, table_path(root, "case_lines"), schemas.CASE_LINES)

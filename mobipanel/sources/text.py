@@ -85,8 +85,9 @@ def parse_lines(
     order_col: str = "line_no",
     text_col: str = "line",
     date_format: str = "yyyy-MM-dd",
+    keep: tuple[str, ...] = (),
 ) -> DataFrame:
-    """Turn a table of delivered lines into typed rows.
+    """Turn a table of delivered lines into typed rows, after the columns to ``keep``.
 
     The line with the lowest ``order_col`` is the header and gives no row; all
     others give exactly one row, comment-like and blank lines included.  The
@@ -95,4 +96,4 @@ def parse_lines(
     """
     first = lines.select(F.min(order_col)).scalar()
     parsed = parse_csv_line(F.col(text_col), schema, date_format).alias("_row")
-    return lines.where(F.col(order_col) > first).select(parsed).select("_row.*")
+    return lines.where(F.col(order_col) > first).select(*keep, parsed).select(*keep, "_row.*")

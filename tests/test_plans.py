@@ -1,5 +1,5 @@
-"""Plan shapes: no Cartesian products or Python UDFs, the fact feeds meet in
-a shuffle join, the fixed-size tables are broadcast, and scans are pruned."""
+"""Plan shapes: no Cartesian products or Python UDFs, no forced join of the fact
+feeds, the fixed-size tables are broadcast, and scans are pruned."""
 
 import contextlib
 import io
@@ -31,15 +31,28 @@ def test_no_cartesian_products_or_python(spark, data_dir, fn):
         assert bad not in text, bad
 
 
-def test_fact_feeds_meet_in_a_shuffle_join(spark, data_dir):
-    text = plan_text(tables.county_mobility(spark, os.path.join(data_dir, "sf0.01")))
-    assert "SortMergeJoin" in text  # it can spill, unlike a hash table of one side
-    assert "ShuffledHashJoin" not in text and "BroadcastHashJoin" not in text
+def forced_joins(df) -> str:
+    """The join strategies that the query itself asks for."""
+    return " ".join(line for line in df._jdf.queryExecution().analyzed().toString().splitlines() if "ResolvedHint" in line)
 
 
-def test_panel_broadcasts_only_bounded_tables(spark, data_dir):
-    text = plan_text(tables.county_panel(spark, os.path.join(data_dir, "sf0.01")))
-    assert "SortMergeJoin" in text and "BroadcastHashJoin" in text and "ShuffledHashJoin" not in text
+@pytest.mark.parametrize("limit", ["10m", "-1"])
+def test_the_join_of_the_big_feeds_follows_their_sizes(spark, data_dir, limit):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    try:
+        joined = tables.county_mobility(spark, os.path.join(data_dir, "sf0.01"))
+        assert not forced_joins(joined)
+        assert ("SortMergeJoin" in plan_text(joined)) == (limit == "-1")
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
+def test_panels_ask_only_for_broadcasts_of_bounded_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.01")
+    for query in (tables.county_panel, tables.county_category_means, tables.county_distance_means):
+        asked = forced_joins(query(spark, root))
+        assert "strategy=broadcast" in asked and "merge" not in asked and "hash" not in asked
 
 
 def test_scans_read_only_needed_columns(spark, data_dir):
