@@ -37,9 +37,11 @@ def mix(x: np.ndarray) -> np.ndarray:
 
 
 def raw_bytes(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
-    """The UTF-8 bytes of all texts in one array, and where each text starts
-    (one more entry than texts).  Null texts are empty."""
-    if not pa.types.is_large_string(texts.type):
+    """The UTF-8 bytes of all texts, or those of binary values, in one array, and where
+    each text starts (one more entry than texts).  Null texts are empty."""
+    if pa.types.is_binary(texts.type):
+        texts = texts.cast(pa.large_binary())
+    elif pa.types.is_string(texts.type):
         texts = texts.cast(pa.large_string())
     texts = texts.fill_null("")
     if len(texts) == 0:

@@ -1,9 +1,11 @@
 """Corpus operators against brute force, on small texts made up for the tests."""
 
+import functools
 import hashlib
 import itertools
 import random
 import re
+from collections import Counter
 
 import pytest
 
@@ -116,6 +118,31 @@ def test_fingerprints_use_the_next_document(spark, scratch_dir):
     assert {r.doc_id: r.edited_sha256 for r in spot_signatures.document_fingerprints(spark, scratch_dir).collect()} == expected
 
 
+def kept_bytes(text, counts):
+    covered = bytearray(len(text))
+    for k in range(len(text) - 199):
+        if counts[text[k : k + 200]] > 1:
+            covered[k : k + 200] = b"x" * 200
+    return bytes(b for b, c in zip(text, covered, strict=True) if not c)
+
+
+@pytest.mark.parametrize("refine", [False, True])
+def test_repeats_around_a_common_line_match_every_string(spark, monkeypatch, refine):
+    """A line that many texts share, each with other text around it, and a very long text."""
+    if refine:  # as if every shared bucket were crowded
+        monkeypatch.setattr(repeats, "crowded_buckets", functools.partial(repeats.crowded_buckets, shares=(0.0, 0.0)))
+    rnd = random.Random(8)
+    line = "".join(rnd.choice("abcdé") for _ in range(150))
+    fill = ["".join(rnd.choice("xyz ") for _ in range(rnd.randint(0, 90))) for _ in range(12)]
+    texts = [rnd.choice(fill) + line + rnd.choice(fill) for _ in range(120)]
+    texts += ["".join(rnd.choice("pqrs") for _ in range(300_000)) + texts[0] + texts[1], None, "", line, texts[5]]
+    rows = [(k if k % 7 else None, t, 1, "x") for k, t in enumerate(texts)]
+    counts = Counter(t[k : k + 200] for t in (((t or "").encode()) for t in texts) for k in range(len(t) - 199))
+    got = repeats.without_repeats(spark.createDataFrame(rows, "doc_id LONG, text STRING, doc INT, bucket STRING").repartition(3)).collect()
+    expected = [(i, len((t or "").encode()), kept_bytes((t or "").encode(), counts)) for i, t, *_ in rows]
+    assert sorted(((r.doc_id, r.n_bytes, bytes(r.kept)) for r in got), key=str) == sorted(expected, key=str)
+
+
 def test_mix_meets_targets_and_repeats_itself(docs, rows, nothing):
     got = mixing.mix_sources(docs).collect()
     assert sorted(map(tuple, got), key=repr) == sorted(map(tuple, mixing.mix_sources(docs.repartition(5)).collect()), key=repr)
