@@ -13,7 +13,8 @@ from __future__ import annotations
 import io
 import json
 import os
-import sys
+import re
+import unicodedata
 import uuid
 from array import array
 from collections.abc import Iterable, Iterator
@@ -21,6 +22,7 @@ from functools import lru_cache
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import pyarrow.fs
 import zstandard
 from pyspark import TaskContext
@@ -28,7 +30,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobipanel.llm.storage import stored
-from mobipanel.llm.words import slices, split_words
+from mobipanel.llm.words import slices
 from mobipanel.sources.storage import checkpoint_root
 
 TOKENIZER = "word_bpe_49k.json"
@@ -37,6 +39,9 @@ END_ID = 2
 FILE_TOKENS = 8 << 20
 _BLOCK_BYTES = 1 << 15
 _CACHED_WORDS = 800_000
+_MARKS = ".,;:!?()\"-"
+# Words that tell how a tokenizer treats letters, accents and the marks behind them.
+_PROBES = "a word. größer, señor!? été... naïve: 中文 слово; (no) x-ray 4th it's"
 
 
 def pack_ids(ids: np.ndarray, doc_ids: list[int | None], lengths: np.ndarray) -> bytes:
@@ -149,31 +154,77 @@ class TokenFile:
         return docs["doc_ids"], np.array(docs["lengths"], np.int64)
 
 
+class _Letters(dict):
+    """How a tokenizer writes each letter (by its code) before it looks for tokens."""
+
+    def __init__(self, tokenizer):
+        self.tokenizer = tokenizer
+
+    def __missing__(self, code: int) -> str:
+        pieces = self.tokenizer.pre_tokenizer.pre_tokenize_str(self.tokenizer.normalizer.normalize_str(chr(code)))
+        self[code] = "".join(piece for piece, _ in pieces)
+        return self[code]
+
+
 class Encoder:
-    """Encodes texts with a tokenizer that drops white space: words are encoded
-    once and looked up when they come again."""
+    """Encodes texts with a tokenizer that drops white space and treats the words
+    between it one by one.
+
+    A word is encoded once and looked up when it comes again.  Most words are
+    lower-case letters with a mark behind them; these go straight to the tokenizer's
+    model, which is several times faster than its whole chain, if the tokenizer turns
+    out to treat letters and marks apart.  Texts with one of its added tokens, such as
+    an end mark, are encoded as they are.
+    """
 
     def __init__(self, path: str):
         from tokenizers import Tokenizer
 
         os.environ["TOKENIZERS_PARALLELISM"] = "false"
         self.tokenizer = Tokenizer.from_file(path)
-        self.tokenizer.encode_special_tokens = True
-        # Spark reuses its Python processes: what one task has encoded serves the next.
-        self.known: dict[bytes, bytes] = sys.modules.setdefault("_encoded_words", {}).setdefault(path, {})
+        self.added = "|".join(re.escape(t.content) for t in self.tokenizer.get_added_tokens_decoder().values())
+        self.letters, self.marks = _Letters(self.tokenizer), {"": []}
+        self.known: dict[str, bytes] = {"": b""}
+        self.ignores_case = self.whole("A Word") == self.whole("a word")
+        self.apart = bool(self.tokenizer.normalizer and self.tokenizer.pre_tokenizer) and all(self.word(w) in (None, self.whole(w)) for w in _PROBES.split())
+
+    def whole(self, text: str) -> list[int]:
+        return self.tokenizer.encode(text, add_special_tokens=False).ids
+
+    def word(self, word: str) -> list[int] | None:
+        """The ids of lower-case letters with marks behind them; None for other words."""
+        letters = word.rstrip(_MARKS)
+        if not letters.isalpha() or letters != letters.lower() or not unicodedata.is_normalized("NFC", letters):
+            return None
+        marks = word[len(letters) :]
+        if marks not in self.marks:
+            self.marks[marks] = self.whole(marks)
+        return [token.id for token in self.tokenizer.model.tokenize(letters.translate(self.letters))] + self.marks[marks]
+
+    def learn(self, words: list[str]) -> None:
+        rest = []
+        for word in words:
+            ids = self.word(word) if self.apart else None
+            if ids is None:
+                rest.append(word)
+            else:
+                self.known[word] = array("I", ids).tobytes()
+        for at in range(0, len(rest), 10_000):
+            part = rest[at : at + 10_000]
+            for word, found in zip(part, self.tokenizer.encode_batch_fast(part, add_special_tokens=False), strict=True):
+                self.known[word] = array("I", found.ids).tobytes()
 
     def encode(self, texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
         """All ids, and how many each text has."""
-        words = split_words(texts)
-        coded = words.array().dictionary_encode()
+        texts = texts.fill_null("")
+        marked = pc.match_substring_regex(texts, self.added) if self.added else pa.array([False] * len(texts))
+        plain = pc.if_else(marked, "", texts)
+        words = pc.ascii_split_whitespace(pc.ascii_lower(plain) if self.ignores_case else plain)
+        counts, coded = words.value_lengths().to_numpy(), words.flatten().dictionary_encode()
         distinct = coded.dictionary.to_pylist()
         if len(self.known) > _CACHED_WORDS:
-            self.known.clear()
-        new = [w for w in distinct if w not in self.known]
-        for at in range(0, len(new), 10_000):
-            part = new[at : at + 10_000]
-            for word, found in zip(part, self.tokenizer.encode_batch_fast([w.decode() for w in part], add_special_tokens=False), strict=True):
-                self.known[word] = array("I", found.ids).tobytes()
+            self.known = {"": b""}
+        self.learn([w for w in distinct if w not in self.known])
         ids = [self.known[w] for w in distinct]
         sizes = np.fromiter(map(len, ids), np.int64, len(ids)) // 4
         starts, pool = np.cumsum(sizes) - sizes, np.frombuffer(b"".join(ids), np.uint32)
@@ -181,7 +232,14 @@ class Encoder:
         taken = sizes[which]
         before = np.append(0, np.cumsum(taken))
         places = np.arange(before[-1]) + np.repeat(starts[which] - before[:-1], taken)
-        return pool[places], before[words.first[1:]] - before[words.first[:-1]]
+        ends = before[np.cumsum(counts)]
+        found, lengths = pool[places], np.diff(ends, prepend=0)
+        whole = np.flatnonzero(marked.to_numpy(zero_copy_only=False))
+        if len(whole):
+            own = [self.whole(t) for t in texts.take(pa.array(whole)).to_pylist()]
+            lengths[whole] = [len(ids) for ids in own]
+            found = np.insert(found, np.repeat(ends[whole], lengths[whole]), np.concatenate(own).astype(np.uint32))
+        return found, lengths
 
 
 def _write_files(batches: Iterable[pa.RecordBatch], folder: str, tokenizer: str, end_id: int, file_tokens: int) -> Iterator[pa.RecordBatch]:

@@ -71,7 +71,8 @@ def test_tokens_read_back_equal_plain_encoding(spark, scratch_dir):
     from tokenizers import Tokenizer
 
     path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
-    texts = {9: "It's a test, isn't it? 123 ÀÉ 'quoted'", 2: None, 5: "", 7: "a\u00a0b\u2003c e\u0301 " * 20, 1: "the### THE!!"}
+    # The end mark and the odd capitals are made up for the test.
+    texts = {3: "<|endoftext|> Hello WORLD. <|startoftext|>", 4: "ΑΣ σς İ ıI ﬁ ǅ a\x1cb (no) 12.5% 中文。 K Å", 9: "It's a test, isn't it? 123 ÀÉ 'quoted'", 2: None, 5: "", 7: "a\u00a0b\u2003c e\u0301 " * 20, 1: "the### THE!!"}
     docs = spark.createDataFrame(list(texts.items()), "doc_id LONG, text STRING")
     files = token_files.write_tokens(docs, f"file://{scratch_dir}/tokens", path, file_tokens=50)
     got = {r.doc_id: (r.start, np.frombuffer(r.ids, "<u4").tolist()) for r in token_files.read_tokens(files, f"file://{scratch_dir}/tokens").collect()}
@@ -80,3 +81,13 @@ def test_tokens_read_back_equal_plain_encoding(spark, scratch_dir):
         ids = [*plain.encode(texts[doc_id] or "", add_special_tokens=False).ids, 2]
         assert got[doc_id] == (start, ids)
         start += len(ids)
+
+
+def test_repeated_and_missing_rows_have_tokens_of_their_own(spark, scratch_dir):
+    path = os.path.join(os.environ["TOKENIZER_DIR"], token_files.TOKENIZER)
+    for name, rows in {"none": [], "some": [(1, "a b"), (1, "a b"), (None, "c"), (None, None)]}.items():
+        docs = spark.createDataFrame(rows, "doc_id LONG, text STRING")
+        files = token_files.write_tokens(docs, f"file://{scratch_dir}/{name}", path)
+        got = token_files.read_tokens(files, f"file://{scratch_dir}/{name}").orderBy("start").collect()
+        assert [r.doc_id for r in got] == sorted((r[0] for r in rows), key=lambda i: i or 0)
+        assert [r.start for r in got] == np.cumsum([0, *(r.n_tokens for r in got)])[:-1].tolist()
