@@ -13,6 +13,8 @@ over many tasks; what each block leaves open meets in the next round.
 
 from __future__ import annotations
 
+import zlib
+
 import numpy as np
 import pandas as pd
 from pyspark.sql import DataFrame, SparkSession, Window
@@ -118,18 +120,20 @@ def draw(units: DataFrame, largest: int, seed: int = SEED) -> DataFrame:
             # Large documents first, so that the open ones at the end are small.
             rows = rows.sort_values(["size", "doc_id"], ascending=[False, True], kind="stable", ignore_index=True)
             sizes = rows["size"].to_numpy(float)
-            start = [seed, len(rows), int(rows["size"].sum()) & 0xFFFFFFFF, int(rows["doc_id"].fillna(-1).iloc[0]) & 0xFFFFFFFF]
+            start = [seed, len(rows), int(rows["size"].sum()) & 0xFFFFFFFF, zlib.crc32(str(rows["doc_id"].iloc[0]).encode())]
             return rows.assign(chance=(settle if last else fly)(rows["chance"].to_numpy(float), sizes, np.random.default_rng(start)))
         return block
 
-    columns = units.columns
-    decided, open_ = None, units
+    columns, kind = units.columns, units.schema["doc_id"].dataType
+    # Ids travel as text: pandas would round large numbers in a column with a null.
+    decided, open_ = None, units.withColumn("doc_id", F.col("doc_id").cast("string"))
     while True:
         blocks = -(-largest // BLOCK_DOCS)
         placed = open_.withColumn("_block", F.pmod(F.xxhash64("doc_id", F.lit(blocks)), F.lit(max(1, blocks))))
         done = placed.groupBy("source", "_block").applyInPandas(balance(blocks <= 1), placed.schema).select(*columns)
         if blocks <= 1:
-            return done if decided is None else decided.unionByName(done)
+            done = done if decided is None else decided.unionByName(done)
+            return done.withColumn("doc_id", F.col("doc_id").cast(kind))
         done = stored(done, "mixing round")
         sure = done.where("chance in (0, 1)")
         decided = sure if decided is None else decided.unionByName(sure)
