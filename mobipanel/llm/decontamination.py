@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 # One edit for so many characters of an item.
 CHARS_PER_EDIT = 20
-# A shorter item is no evidence of a copy.
+# A shorter item must stand in a text as it is, between characters other than letters and digits.
 MIN_CHARS = 20
 # The items go to every task: so many characters of them in all, at most.
 MAX_BENCHMARK_CHARS = 100_000_000
@@ -72,9 +72,9 @@ class Benchmark:
         at: dict[str, list[tuple[int, int]]] = {}
         for item_id, text in items:
             text = normal(text)
-            if len(text) < MIN_CHARS:
+            if not text:
                 continue
-            edits = len(text) // chars_per_edit
+            edits = len(text) // chars_per_edit if len(text) >= MIN_CHARS else 0
             for start, piece in pieces(text, edits):
                 at.setdefault(piece, []).append((len(self.items), start))
             self.items.append((item_id, text, edits, letter_places(text)))
@@ -98,6 +98,8 @@ class Benchmark:
                 if best.get(number, (1,))[0] == 0 or (number, start) in tried:
                     continue
                 tried.add((number, start))
+                if len(item) < MIN_CHARS and (text[end - size : end - size + 1].isalnum() or text[end + 1 : end + 2].isalnum()):
+                    continue
                 if text.startswith(item, start) and start >= 0:
                     best[number] = (0, start)
                     continue
@@ -111,8 +113,8 @@ class Benchmark:
 def found_items(text: Column | str, benchmark: DataFrame) -> Column:
     """The benchmark items (``item_id``, ``text``) in a text, as an array.
 
-    Items without a text or shorter than ``MIN_CHARS`` are ignored.  A null or
-    empty text holds none.
+    Items without a text are ignored; those shorter than ``MIN_CHARS`` are only found
+    as whole words and without an edit.  A null or empty text holds none.
     """
     size = benchmark.agg(F.sum(F.char_length("text"))).first()[0] or 0
     if size > MAX_BENCHMARK_CHARS:

@@ -157,6 +157,23 @@ def test_mix_meets_targets_and_repeats_itself(docs, rows, nothing):
     assert mixing.mix_sources(nothing).count() == 0
 
 
+def test_mix_keeps_documents_with_large_or_missing_ids(spark):
+    rows = [(2**53 + k, f"{k} " * (k % 7 + 1), "a", 1) for k in range(1, 21)] + [(None, "no id " * 3, "a", 1)]
+    docs = spark.createDataFrame(rows, "doc_id LONG, text STRING, source STRING, copies INT")
+    got = mixing.mix_sources(docs)
+    assert {r.doc_id for r in got.collect()} == {r[0] for r in rows}
+    # A single source keeps all of itself.
+    assert sorted(map(tuple, mixing.take(docs, got).collect()), key=repr) == sorted(rows, key=repr)
+
+
+def test_short_benchmark_items_are_found_as_whole_words(spark):
+    texts = ["Is it seven x 8?", "it  is SEVEN x 8", "seven x 80", "eleven x 8", "seven x 9", None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING")
+    benchmark = spark.createDataFrame([(1, "Seven x 8"), (2, " "), (3, "x 8?")], "item_id LONG, text STRING")
+    found = docs.select("doc_id", decontamination.found_items("text", benchmark).alias("found")).collect()
+    assert [[m.item_id for m in r.found] for r in sorted(found)] == [[1, 3], [1], [], [], [], []]
+
+
 def test_jump_shards_only_grow_into_the_new_one(docs, rows):
     got = sharding.with_slots(sharding.deal(docs, 7)).collect()
     assert len(got) == len(rows)
