@@ -23,9 +23,13 @@ VOCABULARY = "piece_bpe_32k.model"
 # Documents of each language that its probabilities are fitted on, at most.
 FIT_DOCS = 400
 UNDETERMINED = "und"
-_LONGEST_PIECE = 8
-# Longer words are cut into runs of this many letters.
-_LONGEST_WORD = 24
+# Distinct words that the probabilities are fitted on, the most frequent first, and
+# their letters, at most.  Scoring knows no such bounds.
+FIT_WORDS = 500_000
+FIT_LETTERS = 40
+# Letters of words that are scored at a time, and steps between two changes of scale.
+_LETTERS = 1 << 18
+_SCALE_STEPS = 16
 _STEP = np.uint64(0x9E3779B97F4A7C15)
 _BREAKS = np.ones(256, bool)
 _BREAKS[[*range(65, 91), *range(97, 123), *range(128, 256)]] = False
@@ -37,7 +41,7 @@ def vocabulary_pieces(path: str) -> list[str]:
 
     model = sentencepiece.SentencePieceProcessor(model_file=path)
     pieces = {model.id_to_piece(i).lstrip("▁").lower() for i in range(model.get_piece_size())}
-    return sorted(p for p in pieces if p.isalpha() and len(p) <= _LONGEST_PIECE)
+    return sorted(p for p in pieces if p.isalpha())
 
 
 def _letters(words: pa.Array) -> tuple[np.ndarray, np.ndarray]:
@@ -58,7 +62,7 @@ class Pieces:
         for k in range(letters.shape[1]):
             hashes = np.where(k < lengths, self._next(hashes, letters[:, k]), hashes)
         order = np.argsort(hashes)
-        self.hashes = hashes[order]
+        self.hashes, self.longest = hashes[order], letters.shape[1]
         self.count = len(pieces) + 2
         self.unknown, self.none = len(pieces), len(pieces) + 1  # a letter that is no piece; no piece at all
 
@@ -69,9 +73,9 @@ class Pieces:
     def within(self, letters: np.ndarray) -> np.ndarray:
         """The piece of each (size - 1, word, start), or ``none``."""
         words, width = letters.shape
-        found = np.full((_LONGEST_PIECE, words, width), self.none, np.int32)
+        found = np.full((self.longest, words, width), self.none, np.int32)
         hashes = np.zeros((words, width), np.uint64)
-        for size in range(1, min(_LONGEST_PIECE, width) + 1):
+        for size in range(1, min(self.longest, width) + 1):
             hashes = self._next(hashes[:, : width - size + 1], letters[:, size - 1 :])
             at = np.minimum(np.searchsorted(self.hashes, hashes), len(self.hashes) - 1)
             hit = self.hashes[at] == hashes
@@ -82,40 +86,65 @@ class Pieces:
 def forward(found: np.ndarray, chances: np.ndarray) -> np.ndarray:
     """Probability of each word's first 0, 1, ... letters under each language,
     summed over all segmentations: (letters + 1, words, languages)."""
-    _, words, width = found.shape
+    longest, words, width = found.shape
     sums = np.zeros((width + 1, words, chances.shape[1]))
     sums[0] = 1
     for end in range(1, width + 1):
-        for size in range(1, min(_LONGEST_PIECE, end) + 1):
+        for size in range(1, min(longest, end) + 1):
             sums[end] += sums[end - size] * chances[found[size - 1, :, end - size]]
     return sums
 
 
+def _evidence(letters: np.ndarray, sizes: np.ndarray, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
+    """``forward`` for words of any length: only the sums that further pieces can still
+    reach are held, and they are brought back to scale on the way."""
+    words, width = letters.shape
+    ahead = np.zeros((pieces.longest + 1, words, chances.shape[1]))
+    ahead[0] = 1
+    scale, out = np.zeros((2, words, chances.shape[1]))
+    block = max(pieces.longest, _LETTERS // words)
+    for place in range(width + 1):
+        done = np.flatnonzero(sizes == place)
+        out[done] = np.log(np.maximum(ahead[0, done], 1e-300)) + scale[done]
+        if place == width:
+            return out
+        if place % block == 0:
+            found = pieces.within(letters[:, place : place + block + pieces.longest - 1])
+        for size in range(1, min(pieces.longest, width - place) + 1):
+            piece = found[size - 1, :, place % block]
+            hit = np.flatnonzero(piece != pieces.none)
+            ahead[size, hit] += ahead[0, hit] * chances[piece[hit]]
+        ahead[:-1] = ahead[1:]
+        ahead[-1] = 0
+        if place % _SCALE_STEPS == _SCALE_STEPS - 1:
+            most = np.maximum(ahead.max(axis=0), 1e-300)
+            ahead /= most
+            scale += np.log(most)
+    return out
+
+
 def word_evidence(words: pa.Array, pieces: Pieces, chances: np.ndarray) -> np.ndarray:
     """Log-probability of each word under each language."""
     out = np.zeros((len(words), chances.shape[1]))
     lengths = pc.utf8_length(words).to_numpy(zero_copy_only=False)
-    long = np.flatnonzero(lengths > _LONGEST_WORD)
-    for i in long:
-        word = words[int(i)].as_py()
-        parts = pa.array([word[k : k + _LONGEST_WORD] for k in range(0, len(word), _LONGEST_WORD)])
-        out[i] = word_evidence(parts, pieces, chances).sum(axis=0)
-    order = np.argsort(lengths, kind="stable")[: len(words) - len(long)]
-    for at in range(0, len(order), 8192):
-        rows = order[at : at + 8192]
-        letters, sizes = _letters(words.take(pa.array(rows)))
-        sums = forward(pieces.within(letters), chances)
-        out[rows] = np.log(np.maximum(sums[sizes, np.arange(len(rows))], 1e-300))
+    order, at = np.argsort(lengths, kind="stable"), 0
+    while at < len(order):
+        count = min(8192, len(order) - at)
+        while count > 1 and count * lengths[order[at + count - 1]] > _LETTERS:
+            count //= 2
+        rows = order[at : at + count]
+        out[rows] = _evidence(*_letters(words.take(pa.array(rows))), pieces, chances)
+        at += count
     return out
 
 
 def fit_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, rounds: int = 3) -> np.ndarray:
     """Piece probabilities of each language: (pieces, languages).
 
-    ``counts`` tells how often each word occurs in each language.  Words longer
-    than a few letters' runs are left to scoring.
+    ``counts`` tells how often each word occurs in each language.  Words of more than
+    ``FIT_LETTERS`` are left to scoring.
     """
-    short = np.array([len(w) <= _LONGEST_WORD for w in words], bool)
+    short = np.array([len(w) <= FIT_LETTERS for w in words], bool)
     words, counts = pa.array([w for w, s in zip(words, short, strict=True) if s], pa.string()), counts[short]
     chances = np.full((pieces.count, counts.shape[1]), 1.0 / pieces.count)
     chances[pieces.none] = 0
@@ -131,7 +160,7 @@ def fit_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, rounds: int
             after = np.zeros_like(before)
             after[sizes, np.arange(len(rows))] = counts[rows] / np.maximum(before[sizes, np.arange(len(rows))], 1e-300)
             for start in range(width - 1, -1, -1):
-                for size in range(1, min(_LONGEST_PIECE, width - start) + 1):
+                for size in range(1, min(pieces.longest, width - start) + 1):
                     piece = found[size - 1, :, start]
                     share = chances[piece] * after[start + size]
                     after[start] += share
@@ -145,13 +174,19 @@ def fit_pieces(words: list[str], counts: np.ndarray, pieces: Pieces, rounds: int
 def fit_languages(docs: DataFrame, pieces: Pieces, max_docs: int = FIT_DOCS) -> tuple[list[str], np.ndarray]:
     """The languages of ``docs`` (``doc_id``, ``text``, ``lang``) and their piece
     probabilities.  Rows with a null text or language don't count."""
-    ranked = docs.where("text is not null and lang is not null").withColumn(
+    labelled = docs.where("text is not null and lang is not null")
+    # One row for each language.  Its documents are thinned by hash before they are
+    # ranked, so that only a few times as many as wanted meet in a task.
+    sizes = labelled.groupBy(F.col("lang").alias("_of")).agg(F.count(F.lit(1)).alias("_docs"))
+    drawn = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 30)) / (1 << 30) <= 4 * max_docs / F.col("_docs")
+    ranked = labelled.join(F.broadcast(sizes), F.col("lang") == F.col("_of")).where(drawn).withColumn(
         "_rank", F.row_number().over(Window.partitionBy("lang").orderBy(F.xxhash64("doc_id"), "doc_id")))
     chosen = ranked.select("doc_id", "lang", "_rank").where(F.col("_rank") <= max_docs).select("doc_id", F.col("lang").alias("_lang"))
     # At most max_docs ids of each language are broadcast.
     words = docs.join(F.broadcast(chosen.distinct()), "doc_id").select(
         "_lang", F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("word")).where("word != ''")
-    found = words.groupBy("_lang", "word").count().orderBy("word", "_lang").collect()
+    frequent = words.groupBy("_lang", "word").count().orderBy(F.desc("count"), "word", "_lang").limit(FIT_WORDS)
+    found = sorted(frequent.collect(), key=lambda r: (r[1], r[0]))
     languages = sorted({r[0] for r in found})
     places = {w: i for i, w in enumerate(dict.fromkeys(r[1] for r in found))}
     counts = np.zeros((len(places), len(languages)))

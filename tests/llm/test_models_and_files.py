@@ -1,7 +1,9 @@
 """Held-out accuracy of the classifiers, and exact round trips of token files."""
 
 import io
+import math
 import os
+from fractions import Fraction
 
 import numpy as np
 import pyarrow as pa
@@ -54,6 +56,27 @@ def test_forward_sums_all_segmentations():
     assert np.exp(language.word_evidence(pa.array(["abab"]), pieces, chances))[0, 0] == pytest.approx((0.2 + 0.15) ** 2)
 
 
+def test_long_words_and_pieces_are_summed_exactly(monkeypatch):
+    names = ["a", "b", "ab", "abababababab"]
+    pieces = language.Pieces(names)
+    chances = np.zeros((pieces.count, 2))
+    chances[piece_places(pieces, names)] = [[0.02, 0.3], [0.01, 0.2], [0.03, 0.1], [0.001, 0.1]]
+    by_name = dict(zip(names, chances[piece_places(pieces, names)], strict=True))
+
+    def plain(word):
+        """Sums of all segmentations, as fractions of whole numbers."""
+        sums = [[Fraction(1)] * 2]
+        for end in range(1, len(word) + 1):
+            ending = [(len(n), c) for n, c in by_name.items() if word[:end].endswith(n)]
+            sums.append([sum(sums[end - size][k] * Fraction(c[k]) for size, c in ending) for k in range(2)])
+        return [math.log(s.numerator) - math.log(s.denominator) for s in sums[-1]]
+
+    words = ["ab" * 30, "a" * 60, "ab" * 200, "b", "abababababab"]
+    for letters in (1 << 18, 40):
+        monkeypatch.setattr(language, "_LETTERS", letters)
+        np.testing.assert_allclose(language.word_evidence(pa.array(words), pieces, chances), [plain(w) for w in words])
+
+
 def test_token_file_answers_match_the_ids():
     ids = np.random.default_rng(3).integers(0, 40, 3000).astype(np.uint32)
     file = token_files.TokenFile(io.BytesIO(token_files.pack_ids(ids, [4, None], np.array([1000, 2000]))))
