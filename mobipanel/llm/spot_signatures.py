@@ -7,17 +7,25 @@ The set of signatures survives changed layout, case and punctuation, and partly
 copied texts share part of it.
 
 Everything here is a Spark expression, so it runs inside the query's own code.
-A fingerprint starts with the size of its set.  Sorted or partitioned by it, only
-fingerprints of similar size are neighbours, and a comparison first checks
+A fingerprint starts with the size of its set.  ``similar_texts`` searches a corpus by
+that size: only sets of similar size can be alike, and a comparison first checks
 whether the sizes alone rule the wanted likeness out.
 """
 
 from __future__ import annotations
 
+import math
+
 from pyspark.ml.feature import Bucketizer
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mobipanel.llm.storage import stored
+
+SIMILAR = 0.8
+# Signatures in a greater share of all sets are the last to be searched for.
+OFTEN = 1 / 1000
+
 # The most frequent words of English, German, French and Spanish.
 COMMON_WORDS = """
 the of and to a in is that it for on was with be as at by this are from
@@ -77,6 +85,39 @@ def likeness(a: Column | str, b: Column | str, at_least: float = 0.0) -> Column:
         .otherwise(both / (fewer + more - both)))
 
 
+def similar_texts(docs: DataFrame, at_least: float = SIMILAR) -> DataFrame:
+    """All pairs of texts in ``docs`` (``doc_id``, ``text``) whose signatures have a
+    likeness of ``at_least``, more than 0: ``a``, ``b`` and ``likeness``.
+
+    Sets are dealt into bands by their size, each ``1 / at_least`` times as wide as the
+    one before, so partners lie in the same band or the next.  Two partners share one
+    of the rarest signatures of each, the prefix; only sets that meet by band and
+    prefix are compared.
+
+    Texts with equal signatures are one set, and the smallest id stands for them, also
+    for repeated rows.  Texts without signatures are like no other.
+    """
+    found = docs.select("doc_id", signatures("text").alias("_set")).where(F.size("_set") > 0)
+    sets = found.groupBy("_set").agg(F.min("doc_id").alias("doc_id")).withColumns({"_n": F.size("_set"), "_key": F.monotonically_increasing_id()})
+    # A little wider than needed, so that rounding never parts partners by two bands.
+    width = max(1e-6, -math.log(at_least)) * (1 + 1e-9)
+    sets = stored(sets.withColumn("_band", F.floor(F.log("_n") / width)), "signature sets")
+    each = sets.select("_key", "_n", "_band", F.explode("_set").alias("_one"))
+    # What is in more than a share of all sets goes last; a share of 1 / k leaves room
+    # for k times as many signatures as a set has on average.
+    often = each.groupBy("_one").agg(F.count(F.lit(1)).alias("_sets")).where(F.col("_sets") > max(2.0, sets.count() * OFTEN))
+    ranked = each.join(F.broadcast(often), "_one", "left").withColumn(
+        "_rank", F.row_number().over(Window.partitionBy("_key").orderBy(F.coalesce("_sets", F.lit(0)), "_one")))
+    prefix = ranked.where(F.col("_rank") <= F.col("_n") - F.ceil(F.col("_n") * at_least - 1e-9) + 1).select("_key", "_n", "_band", "_one")
+    other = prefix.select(F.col("_key").alias("_other"), F.col("_n").alias("_m"), F.col("_band").alias("_from"), "_one", F.explode(F.array("_band", F.col("_band") - 1)).alias("_band"))
+    near = F.least("_n", "_m") >= F.greatest("_n", "_m") * at_least - 1e-9
+    once = (F.col("_from") > F.col("_band")) | (F.col("_key") < F.col("_other"))
+    pairs = prefix.join(other, ["_band", "_one"]).where(near & once).select("_key", "_other").distinct()
+    right = sets.select(F.col("_key").alias("_other"), F.col("doc_id").alias("_b"), F.col("_set").alias("_with"))
+    compared = pairs.join(sets, "_key").join(right, "_other").withColumn("likeness", likeness("_set", "_with", at_least - 1e-9))
+    return compared.where(F.col("likeness") >= at_least).select(F.least("doc_id", "_b").alias("a"), F.greatest("doc_id", "_b").alias("b"), "likeness")
+
+
 def beside_next(docs: DataFrame) -> tuple[DataFrame, Window]:
     """Bring documents in descending doc_id order next to each other.
 

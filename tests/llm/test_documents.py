@@ -106,6 +106,28 @@ def test_signatures(spark, docs):
     assert tuple(got) == (1.0, 0.0, 1.0, 0.0, "00000000:")
 
 
+@pytest.mark.parametrize("at_least", [0.5, 0.8, 1.0])
+def test_similar_texts_are_those_of_all_pairs(spark, monkeypatch, at_least):
+    monkeypatch.setattr(spot_signatures, "OFTEN", 0.1)
+    rnd = random.Random(12)
+    texts = []
+    for _ in range(25):
+        words = [f"the {word(rnd)}x" for _ in range(rnd.randint(1, 40))]
+        texts += [" ".join(words[:k]) for k in {len(words), len(words) * 4 // 5, len(words) // 2}]
+        words[rnd.randrange(len(words))] = "the changed"
+        texts += [" ".join(words), " ".join(words).upper() + "!"]
+    texts += [None, "", "", "the end of it " * 3000, texts[0]]
+    docs = spark.createDataFrame([(k, t, "x") for k, t in enumerate(texts)], "doc_id LONG, text STRING, _set STRING").repartition(3)
+    sets = {}
+    for r in docs.select("doc_id", spot_signatures.signatures("text").alias("s")).orderBy("doc_id").collect():
+        sets.setdefault(frozenset(r.s), r.doc_id)
+    expected = {tuple(sorted((i, j))): len(a & b) / len(a | b) for (a, i), (b, j) in itertools.combinations(((s, i) for s, i in sets.items() if s), 2)
+                if len(a & b) >= at_least * len(a | b)}
+    got = spot_signatures.similar_texts(docs, at_least).collect()
+    assert len(got) == len(expected) and {(r.a, r.b): r.likeness for r in got} == pytest.approx(expected)
+    assert bool(expected) == (at_least < 1)
+
+
 def test_fingerprints_use_the_next_document(spark, scratch_dir):
     rnd = random.Random(9)
     texts = {i: " ".join(word(rnd) for _ in range(rnd.randint(0, 40))) for i in rnd.sample(range(10_000), 90)}
