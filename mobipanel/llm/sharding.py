@@ -63,18 +63,15 @@ def with_slots(rows: DataFrame, group: str = "shard") -> DataFrame:
     A group is numbered in each of these parts by itself, so a task sorts no
     more of a group than one part holds; the parts' row counts give the offsets.
     """
-    rows = stored(rows.withColumn("_place", F.monotonically_increasing_id()), "slots")
-    rows = rows.withColumn("_part", F.shiftright("_place", _ROW_BITS))
-    earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
-    offsets = rows.groupBy(group, "_part").agg(F.count(F.lit(1)).alias("_rows")).select(
-        F.col(group).alias("_group"), F.col("_part").alias("_of"), F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_offset"))
-    inside = F.row_number().over(Window.partitionBy(group, "_part").orderBy("_place")) - 1
-    return (
-        rows.withColumn("_inside", inside)
-        .join(offsets, F.col(group).eqNullSafe(F.col("_group")) & (F.col("_part") == F.col("_of")))
-        .withColumn("slot", (F.col("_offset") + F.col("_inside")).cast("long"))
-        .drop("_place", "_part", "_inside", "_group", "_of", "_offset")
-    )
+    # The caller's columns travel as one, so that none can clash with those used here.
+    rows = rows.drop("slot").select(F.struct("*").alias("row"), F.col(group).alias("group"), F.monotonically_increasing_id().alias("place"))
+    rows = stored(rows, "slots").withColumn("part", F.shiftright("place", _ROW_BITS))
+    earlier = Window.partitionBy("group").orderBy("part").rowsBetween(Window.unboundedPreceding, -1)
+    offsets = rows.groupBy("group", "part").agg(F.count(F.lit(1)).alias("rows")).select(
+        F.col("group").alias("of"), F.col("part").alias("of_part"), F.coalesce(F.sum("rows").over(earlier), F.lit(0)).alias("offset"))
+    inside = F.row_number().over(Window.partitionBy("group", "part").orderBy("place")) - 1
+    numbered = rows.withColumn("inside", inside).join(offsets, F.col("group").eqNullSafe(F.col("of")) & (F.col("part") == F.col("of_part")))
+    return numbered.select("row.*", (F.col("offset") + F.col("inside")).cast("long").alias("slot"))
 
 
 def document_shards(spark: SparkSession, sf_dir: str) -> DataFrame:

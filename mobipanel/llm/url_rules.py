@@ -164,9 +164,8 @@ def judge(pages: DataFrame, rules: Iterable[tuple[str, str]], url: str = "url",
             "rule": [file.rule(i) if i >= 0 else None for i in found],
             "verdict": [(BLOCK if file.blocked[i] else ALLOW) if i >= 0 else otherwise for i in found]})
 
-    judged = pages.withColumns({"host": host_of(url), "path": path_of(url)})
-    judged = judged.withColumn("_judged", look_up("host", "path"))
-    return judged.withColumns({"rule": F.col("_judged.rule"), "verdict": F.col("_judged.verdict")}).drop("_judged")
+    judged = pages.withColumns({"host": host_of(url), "path": path_of(url)}).drop("rule", "verdict")
+    return judged.select(F.struct("*").alias("row"), look_up("host", "path").alias("found")).select("row.*", "found.*")
 
 
 def page_verdicts(spark: SparkSession, sf_dir: str) -> DataFrame:

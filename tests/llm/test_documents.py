@@ -205,6 +205,16 @@ def test_jump_shards_only_grow_into_the_new_one(docs, rows):
         assert slots == list(range(len(slots)))
 
 
+def test_extra_columns_stay(spark, nothing):
+    """Whatever the other columns are called."""
+    names = ["_part", "_group", "_place", "_judged", "group", "place", "row", "found", "offset"]
+    rows = spark.createDataFrame([(k, f"http://a.net/{k}", *range(len(names))) for k in range(6)], f"doc_id LONG, url STRING, {', '.join(f'{n} INT' for n in names)}")
+    for got in (sharding.with_slots(sharding.deal(rows, 2)), url_rules.judge(rows, url_rules.RULES)):
+        assert got.columns[: len(rows.columns)] == rows.columns
+        assert sorted(map(tuple, got.select(rows.columns).collect())) == sorted(map(tuple, rows.collect()))
+    assert sharding.with_slots(sharding.deal(nothing)).count() == 0
+
+
 def test_url_rules_match_a_plain_search(spark):
     rules = [*url_rules.RULES, ("a.com/x", "block"), ("com/x/y/", "allow")]
     hosts = ["example.com", "www.example.com", "Blog.Example.COM", "b.a.com", "xcom", "site.net", "com"]

@@ -2,6 +2,8 @@
 
 import random
 
+import pytest
+
 import corpus_pipeline
 
 ITEM = "It was the best of times, it was the worst of times, it was the age of wisdom"
@@ -38,3 +40,26 @@ def test_stages_drop_copies_and_leaks_only(spark, scratch_dir):
 
 def test_stages_take_an_empty_table(spark, scratch_dir):
     assert all(not rows for rows in run_stages(spark, scratch_dir, []))
+
+
+def test_a_stopped_run_goes_on_and_a_rerun_leaves_one_copy(spark, scratch_dir, monkeypatch):
+    spark.createDataFrame([(k, f"text {k}", "a") for k in range(30)], "doc_id LONG, text STRING, source STRING").write.parquet(f"{scratch_dir}/documents.parquet")
+    spark.createDataFrame([], "doc_id LONG, quality INT").write.parquet(f"{scratch_dir}/labels.parquet")
+    spark.createDataFrame([], "item_id LONG, text STRING").write.parquet(f"{scratch_dir}/benchmark.parquet")
+    ran = []
+
+    def stage(number, stops=False):
+        def work(spark, docs, sf_dir):
+            if stops:
+                raise RuntimeError("stopped")
+            ran.append(number)
+            return docs.where(f"doc_id % 7 != {number}")
+        return str(number), work
+
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(0), stage(1), stage(2, stops=True)])
+    with pytest.raises(RuntimeError, match="stopped"):
+        corpus_pipeline.run(spark, scratch_dir)
+    monkeypatch.setattr(corpus_pipeline, "STAGES", [stage(0), stage(1), stage(2)])
+    for expected in ([0, 1, 2], [0, 1, 2, 0, 1, 2]):
+        assert sorted(r.doc_id for r in corpus_pipeline.run(spark, scratch_dir).collect()) == [k for k in range(30) if k % 7 > 2]
+        assert ran == expected
