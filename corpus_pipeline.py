@@ -2,18 +2,20 @@
 
 Each stage takes what the one before kept, does its work on all of it and gives
 rows with the columns of ``documents``; the last adds the shard.  Stages are
-written as Parquet and read again, so a stopped run can go on from the last
-finished one, and no stage repeats the work of another.
+written as Parquet and read again, so no stage repeats the work of another.  A
+run that was stopped goes on after its last finished stage, if its tables are
+still the same; any other run starts anew and replaces what the last one left.
 """
 
 from __future__ import annotations
 
-import uuid
+import hashlib
 
 from pyspark.sql import DataFrame, SparkSession
 
 from mobipanel.llm import decontamination, mixing, quality, sharding, shingle_join
-from mobipanel.sources.storage import checkpoint_root
+from mobipanel.sources.storage import file_list, job_folder, read_text, store_and_reread, write_text
+from mobipanel.sources.tables import read_table, table_path
 
 
 def drop_poor_quality(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
@@ -47,10 +49,13 @@ STAGES = [
 
 def run(spark: SparkSession, sf_dir: str) -> DataFrame:
     """Apply all stages to ``documents``."""
-    docs = spark.read.parquet(f"{sf_dir}/documents.parquet")
-    folder = f"{checkpoint_root(spark).rstrip('/')}/corpus-{uuid.uuid4().hex}"
-    for number, (_, stage) in enumerate(STAGES):
-        path = f"{folder}/{number}"
-        stage(spark, docs, sf_dir).write.parquet(path)
-        docs = spark.read.parquet(path)
+    folder = job_folder(spark, "corpus", sf_dir)
+    progress, source = f"{folder}/progress", file_list(spark, [table_path(sf_dir, t) for t in ("documents", "labels", "benchmark")])
+    made_from = hashlib.sha256(repr(source).encode()).hexdigest()
+    last, _, done = (read_text(spark, progress) or "").partition(" ")
+    done = int(done) % len(STAGES) if last == made_from else 0
+    docs = read_table(spark, f"{folder}/{done - 1}" if done else table_path(sf_dir, "documents"))
+    for number, (_, stage) in enumerate(STAGES[done:], done):
+        docs = store_and_reread(stage(spark, docs, sf_dir), f"{folder}/{number}")
+        write_text(spark, progress, f"{made_from} {number + 1}")
     return docs
