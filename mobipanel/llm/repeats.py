@@ -335,7 +335,8 @@ def without_repeats(docs: DataFrame, size: int = REPEAT_BYTES) -> DataFrame:
     occurs twice in one text is repeated as well, and so is all of a repeated row.
     """
     text = F.coalesce("text", F.lit(""))
-    named = docs.select(F.struct(F.col("doc_id").cast("long").alias("doc_id"), F.xxhash64(text).alias("version")).alias("doc"), text.alias("text"))
+    # The cast gives the key the very type that tasks return, or joins would shuffle the texts again to convert it.
+    named = docs.select(F.struct("doc_id", F.xxhash64(text)).cast(_DOC).alias("doc"), text.alias("text"))
     found = stored(repeated_spans(named, size), "repeated spans")
     # Both joins below read the texts from this one shuffle.
     texts = named.repartition("doc")
