@@ -39,7 +39,7 @@ NO_LETTER[0x41:0x5B] = NO_LETTER[0x61:0x7B] = NO_LETTER[0x80:] = False
 
 _KEYS = ["lang", "term", "source"]
 # Rows of stripes that a task holds before it passes them on.
-_HELD_ROWS = 2 << 20
+_HELD_ROWS = 1 << 20
 # Shares that a task computes at a time.
 _SHARES = 1 << 20
 
