@@ -1,9 +1,9 @@
-"""Reports on counties: names that the feeds spell differently, outliers, and rates
-from the counties' own counts."""
+"""Reports on counties: names that the feeds spell differently, outliers, rates from the
+counties' own counts, and how these add up to the states' counts."""
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobipanel.functions.names import caseless_key
@@ -11,6 +11,7 @@ from mobipanel.functions.predicates import after, require_not_null
 from mobipanel.functions.rates import with_rates
 from mobipanel.operators.ranking import rank_within
 from mobipanel.plans.analysis import Analysis
+from mobipanel.plans.trends import STATE_DAILY_TREND, daily_trend
 from mobipanel.settings import DEFAULT
 from mobipanel.sources.tables import read_report_table
 
@@ -44,6 +45,24 @@ SELECT *, CASE WHEN cases_density IS NOT NULL THEN rank() OVER (PARTITION BY sta
 FROM rates
 """
 
+COUNTY_COUNT_RECONCILIATION = f"""
+WITH trend AS ({STATE_DAILY_TREND}), reports AS (
+    SELECT * FROM county_case_reports
+    QUALIFY row_number() OVER (PARTITION BY county_id, date ORDER BY sent_on DESC, confirmed_cases DESC, fatalities DESC NULLS LAST) = 1
+), known AS (
+    SELECT t.province_state, t.date, r.county_id,
+        arg_max(r.confirmed_cases, r.date) FILTER (r.confirmed_cases IS NOT NULL) AS cases,
+        arg_max(r.fatalities, r.date) FILTER (r.fatalities IS NOT NULL) AS deaths
+    FROM trend t JOIN county_population p ON p.state = t.province_state JOIN reports r ON r.county_id = p.county_id AND r.date <= t.date
+    GROUP BY ALL
+), sums AS (
+    SELECT province_state, date, count(cases) AS counties, sum(cases) AS county_cases, sum(deaths) AS county_fatalities FROM known GROUP BY ALL
+)
+SELECT t.province_state, t.date, t.confirmed_cases, t.fatalities, coalesce(s.counties, 0) AS counties, s.county_cases, s.county_fatalities,
+    t.confirmed_cases - s.county_cases AS missing_cases, t.fatalities - s.county_fatalities AS missing_fatalities
+FROM trend t LEFT JOIN sums s USING (province_state, date)
+"""
+
 
 def match_names(places: DataFrame, others: DataFrame) -> DataFrame:
     """Places (``state``, ``county``) that ``others`` (``parent_loc``, ``location``)
@@ -103,3 +122,46 @@ def county_rate_report(spark: SparkSession, root: str) -> DataFrame:
         counties.select("county_id", "state", "county", "population", "_latest.date", "_latest.confirmed_cases", "_latest.fatalities"),
         {"cases_density": "confirmed_cases", "fatality_density": "fatalities"}, "population").drop("population")
     return rank_within(rates, "state", "cases_density", "rank_in_state")
+
+
+def running_sums(reports: DataFrame, member: str, group: str, day: str, measures: list[str]) -> DataFrame:
+    """What each day adds to the sum of the members' latest values, per ``group`` and ``day``.
+
+    ``reports`` has one row per member and day with running totals; a null keeps the
+    member's last value.  Only changes are passed on, so members aren't repeated for
+    every day.  ``_new_<measure>`` counts members with their first value.
+    """
+    before = Window.partitionBy(member).orderBy(day).rowsBetween(Window.unboundedPreceding, -1)
+    last = {m: F.last(m, ignorenulls=True).over(before) for m in measures}
+    changes = reports.select(group, day, *measures, *(last[m].alias(f"_last_{m}") for m in measures))
+    added = [F.sum(F.col(m) - F.coalesce(f"_last_{m}", F.lit(0.0))).alias(f"_added_{m}") for m in measures]
+    first = [F.count_if(F.col(m).isNotNull() & F.col(f"_last_{m}").isNull()).alias(f"_new_{m}") for m in measures]
+    return changes.groupBy(group, day).agg(*added, *first)
+
+
+def reconcile(trend: DataFrame, reports: DataFrame, counties: DataFrame) -> DataFrame:
+    """Each state's running totals beside the sum of its counties' on the same day.
+
+    Of a county's reports for one day the one sent last counts, and of equal ones the
+    higher counts.  Reports of unknown counties are left out, so what no county claims
+    is missing from the sum.
+    """
+    measures = ["confirmed_cases", "fatalities"]
+    latest = reports.groupBy("county_id", "date").agg(F.max(F.struct("sent_on", *measures)).alias("_latest"))
+    placed = latest.join(counties.select("county_id", "state"), "county_id").select("county_id", "state", "date", *(f"_latest.{m}" for m in measures))
+    changes = running_sums(placed, "county_id", "state", "date", measures).withColumnRenamed("state", "province_state")
+    days = trend.select("province_state", "date", *measures, F.lit(True).alias("_listed")).unionByName(changes, allowMissingColumns=True)
+    so_far = Window.partitionBy("province_state").orderBy("date").rangeBetween(Window.unboundedPreceding, Window.currentRow)
+    known = {m: F.coalesce(F.sum(f"_new_{m}").over(so_far), F.lit(0)) for m in measures}
+    sums = {m: F.when(known[m] > 0, F.sum(f"_added_{m}").over(so_far)) for m in measures}
+    return days.select(
+        "province_state", "date", *measures, "_listed", known["confirmed_cases"].alias("counties"),
+        sums["confirmed_cases"].alias("county_cases"), sums["fatalities"].alias("county_fatalities"),
+    ).where("_listed").drop("_listed").withColumns({
+        "missing_cases": F.col("confirmed_cases") - F.col("county_cases"), "missing_fatalities": F.col("fatalities") - F.col("county_fatalities")})
+
+
+def county_count_reconciliation(spark: SparkSession, root: str) -> DataFrame:
+    """How many of each state's cases and deaths its counties don't record, day by day."""
+    trend = daily_trend(Analysis.from_root(spark, root).cases)
+    return reconcile(trend, read_report_table(spark, root, "county_case_reports"), read_report_table(spark, root, "county_population"))

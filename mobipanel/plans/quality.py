@@ -9,13 +9,30 @@ from __future__ import annotations
 
 from functools import reduce
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from mobipanel.plans.analysis import Analysis
 from mobipanel.settings import DEFAULT, Settings
 from mobipanel.sources.tables import read_feeds
 
+REPEATED_OBSERVATIONS = """
+WITH rows AS (
+    SELECT 'case_reports' AS "table", province_state AS state, NULL AS county, NULL AS mobility_type, date, confirmed_cases AS value,
+        hash(country_region, confirmed_cases, fatalities) AS variant
+    FROM (SELECT DISTINCT * FROM case_reports WHERE country_region = 'US')
+    UNION ALL
+    SELECT 'category_mobility', CASE WHEN parent_loc = 'United States' THEN location ELSE parent_loc END,
+        CASE WHEN parent_loc <> 'United States' THEN location END, mobility_type, date, mobility_change, hash(loc_type, mobility_change)
+    FROM category_mobility WHERE location IS NOT NULL AND parent_loc IS NOT NULL
+    UNION ALL
+    SELECT 'travel_distance', state, county, NULL, date, m50, hash(admin_level, fips, samples, m50, m50_index)
+    FROM travel_distance WHERE country_code = 'US' AND state IS NOT NULL
+)
+SELECT "table", state, county, mobility_type, date, count(*) AS rows, count(DISTINCT variant) AS variants, min(value) AS lowest, max(value) AS highest
+FROM rows GROUP BY ALL HAVING count(*) > 1
+"""
+
 
 def _unpivot(df: DataFrame, table: str, reasons: list[str]) -> DataFrame:
     """A one-row frame of per-reason counts -> one row per (table, reason)."""
@@ -130,6 +147,19 @@ def county_counts(analysis: Analysis) -> DataFrame:
     return out.select("state", "mobility_type", F.hll_sketch_estimate("_sketch").alias("counties"))
 
 
+def repeated(df: DataFrame, observation: dict[str, Column], value: str, ignored: tuple[str, ...] = ()) -> DataFrame:
+    """Observations with more than one row: their ``rows``, how many ``variants`` of them
+    differ (``ignored`` columns aside), and the range of ``value``.
+
+    Equal rows are counted first, so an observation that was sent very often is one
+    row for each variant when it meets its others.
+    """
+    variants = df.groupBy(*(c for c in df.columns if c not in ignored)).agg(F.count(F.lit(1)).alias("_rows"))
+    found = variants.groupBy(*(column.alias(name) for name, column in observation.items())).agg(
+        F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("variants"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
+    return found.where("rows > 1")
+
+
 # ---- queries --------------------------------------------------------------------------------------
 def cleaning_audit(spark: SparkSession, root: str) -> DataFrame:
     """Rows removed per feed and cleaning rule."""
@@ -154,3 +184,19 @@ def approx_m50_quantiles(spark: SparkSession, root: str) -> DataFrame:
 def approx_county_counts(spark: SparkSession, root: str) -> DataFrame:
     """Approximate distinct counties reporting mobility per state and category."""
     return county_counts(Analysis.from_root(spark, root))
+
+
+def repeated_observations(spark: SparkSession, root: str) -> DataFrame:
+    """Places and days that keep several rows after cleaning, for each of the three daily feeds."""
+    analysis = Analysis.from_root(spark, root)
+    none = F.lit(None).cast("string")
+    is_state = F.col("parent_loc") == analysis.settings.nation
+    place = {"state": F.when(is_state, F.col("location")).otherwise(F.col("parent_loc")), "county": F.when(~is_state, F.col("location"))}
+    parts = {
+        "case_reports": repeated(analysis.cases, {"state": F.col("province_state"), "date": F.col("date")}, "confirmed_cases", ("id",)),
+        "category_mobility": repeated(analysis.community, {**place, "mobility_type": F.col("mobility_type"), "date": F.col("date")}, "mobility_change"),
+        "travel_distance": repeated(analysis.distance, {c: F.col(c) for c in ("state", "county", "date")}, "m50"),
+    }
+    columns = ("state", "county", "mobility_type", "date", "rows", "variants", "lowest", "highest")
+    return reduce(DataFrame.unionByName, (
+        part.select(F.lit(table).alias("table"), *(F.col(c) if c in part.columns else none.alias(c) for c in columns)) for table, part in parts.items()))

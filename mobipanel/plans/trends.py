@@ -1,17 +1,23 @@
-"""Daily development of cases: new counts, readable rates, their link with mobility and a forecast."""
+"""Daily development of cases: new counts, readable rates, their link with mobility and forecasts."""
 
 from __future__ import annotations
 
+import datetime as dt
+import math
+
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from mobipanel.functions.rates import per_capita
 from mobipanel.operators import features, regression
+from mobipanel.operators.two_way import two_way_slopes
 from mobipanel.plans.analysis import Analysis
 from mobipanel.plans.model import LABEL, CaseModels
 
 # Days from a mobility value to the case rate that it is compared with.
 CASE_LAGS = (0, 7, 14, 21)
+# Days whose growth a forecast continues.
+GROWTH_DAYS = 14
 
 LAGGED_FEATURES = [*features.BASE_FEATURES, "prev_cases", "prev_fatalities"]
 
@@ -72,6 +78,26 @@ SELECT measure, lag_days::INTEGER AS lag_days, count(value) AS pairs,
 FROM pairs GROUP BY ALL
 """
 
+GROWTH_FORECAST_REPORT = f"""
+WITH reports AS (
+    SELECT province_state, date, arg_max(confirmed_cases, id) AS confirmed_cases
+    FROM case_reports WHERE country_region = 'US' AND province_state IS NOT NULL GROUP BY ALL
+), lines AS (
+    SELECT province_state, count(*) AS days, regr_intercept(ln(confirmed_cases), date - DATE '2020-04-22') AS level,
+        CASE WHEN min(confirmed_cases) < max(confirmed_cases) THEN regr_slope(ln(confirmed_cases), date - DATE '2020-04-22') ELSE 0 END AS slope
+    FROM reports WHERE confirmed_cases > 0 AND date >= DATE '2020-04-22' - {GROWTH_DAYS} AND date < DATE '2020-04-22' GROUP BY ALL
+), policy AS (
+    SELECT p.state, c.current_restrictions FROM state_policy p
+    JOIN policy_codes r ON p.religious_restrictions = r.key JOIN policy_codes c ON p.current_restriction = c.key
+), expected AS (
+    SELECT r.*, CASE WHEN days > 1 THEN exp(level + slope * (date - DATE '2020-04-22')) END AS expected_cases,
+        CASE WHEN days > 1 THEN ln(2) / nullif(slope, 0) END AS doubling_days
+    FROM reports r LEFT JOIN lines USING (province_state) WHERE r.confirmed_cases > 0 AND date >= DATE '2020-04-22'
+)
+SELECT province_state, date, current_restrictions, confirmed_cases, expected_cases, confirmed_cases - expected_cases AS difference, doubling_days
+FROM expected LEFT JOIN policy ON province_state = state
+"""
+
 
 def rates_per_100k(spark: SparkSession, root: str) -> DataFrame:
     """Case and fatality rates per 100,000 residents of every policy case row."""
@@ -82,13 +108,19 @@ def rates_per_100k(spark: SparkSession, root: str) -> DataFrame:
         per_capita(F.col("fatalities") * 100_000, "current_population").alias("fatalities_per_100k"))
 
 
+def daily_reports(cases: DataFrame) -> DataFrame:
+    """One row per state and day with a report: of several, the one with the largest id (``_report``)."""
+    return cases.where(F.col("province_state").isNotNull()).groupBy("province_state", "date").agg(
+        F.max_by(F.struct("confirmed_cases", "fatalities"), "id").alias("_report"))
+
+
 def daily_trend(cases: DataFrame) -> DataFrame:
     """New cases and fatalities per state and calendar day, with a seven-day mean.
 
     Days without a report keep the last running total.  Of several reports for
     one day the one with the largest id counts; corrections may be negative.
     """
-    reports = cases.where(F.col("province_state").isNotNull()).groupBy("province_state", "date").agg(F.max_by(F.struct("confirmed_cases", "fatalities"), "id").alias("_report"))
+    reports = daily_reports(cases)
     days = reports.groupBy("province_state").agg(F.explode(F.sequence(F.min("date"), F.max("date"))).alias("date"))
     so_far = Window.partitionBy("province_state").orderBy("date")
     filled = days.join(reports, ["province_state", "date"], "left").select("province_state", "date", *[
@@ -151,17 +183,24 @@ def mobility_measures(distance: DataFrame, community: DataFrame) -> DataFrame:
     return travel.union(types).union(always).groupBy("state", "date", "measure").agg(F.avg("value").alias("value"))
 
 
-def lagged_correlation(measures: DataFrame, rates: DataFrame, lags: tuple[int, ...] = CASE_LAGS) -> DataFrame:
-    """Pearson's correlation of each measure with the same state's ``rate`` some days later.
+def with_later_rates(measures: DataFrame, rates: DataFrame, lags: tuple[int, ...] = CASE_LAGS) -> DataFrame:
+    """Add the same state's ``rate`` some days later to each mobility value, as ``_rate_<days>``.
 
     A state's later rates are brought to the day of the mobility value first, side by
-    side, so every value meets all lags in one join.  The correlation is null with fewer
-    than two pairs or if a side doesn't vary.
+    side, so every value meets all lags in one join.
     """
     later = rates.select("state", "rate", F.col("date").alias("_day"), F.explode(F.array(*map(F.lit, lags))).alias("_lag"))
     later = later.groupBy(F.col("state").alias("_state"), F.date_sub("_day", F.col("_lag")).alias("_date")).agg(
         *(F.max(F.when(F.col("_lag") == lag, F.col("rate"))).alias(f"_rate_{lag}") for lag in lags))
-    pairs = measures.join(later, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_date")), "left")
+    return measures.join(later, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_date")), "left").drop("_state", "_date")
+
+
+def lagged_correlation(measures: DataFrame, rates: DataFrame, lags: tuple[int, ...] = CASE_LAGS) -> DataFrame:
+    """Pearson's correlation of each measure with the same state's ``rate`` some days later.
+
+    It is null with fewer than two pairs or if a side doesn't vary.
+    """
+    pairs = with_later_rates(measures, rates, lags)
 
     def result(lag: int) -> Column:
         rate = F.col(f"_rate_{lag}")
@@ -177,10 +216,57 @@ def lagged_correlation(measures: DataFrame, rates: DataFrame, lags: tuple[int, .
     return pairs.groupBy("measure").agg(F.array(*map(result, lags)).alias("_lags")).select("measure", F.inline("_lags"))
 
 
-def mobility_case_correlation(spark: SparkSession, root: str) -> DataFrame:
-    """How each mobility measure goes with new cases per resident now and up to three weeks later."""
-    analysis = Analysis.from_root(spark, root)
+def _mobility_and_rates(analysis: Analysis) -> tuple[DataFrame, DataFrame]:
+    """The states' mobility by day and measure, and their new cases per resident."""
     people = analysis.policy.select("state", "current_population")
     rates = daily_trend(analysis.cases).join(people, F.col("province_state") == F.col("state")).select(
         "state", "date", per_capita("avg_new_cases", "current_population").alias("rate"))
-    return lagged_correlation(mobility_measures(analysis.whole_state_distance, analysis.state_community), rates)
+    return mobility_measures(analysis.whole_state_distance, analysis.state_community), rates
+
+
+def mobility_case_correlation(spark: SparkSession, root: str) -> DataFrame:
+    """How each mobility measure goes with new cases per resident now and up to three weeks later."""
+    return lagged_correlation(*_mobility_and_rates(Analysis.from_root(spark, root)))
+
+
+def mobility_effect_model(spark: SparkSession, root: str) -> DataFrame:
+    """How new cases follow mobility within states: the slope that remains once every state
+    and every day has a constant of its own."""
+    pairs = with_later_rates(*_mobility_and_rates(Analysis.from_root(spark, root)))
+    fits = two_way_slopes(pairs, "measure", "state", "date", "value", {lag: f"_rate_{lag}" for lag in CASE_LAGS})
+    return fits.select("measure", F.col("variant").alias("lag_days"), "pairs", "slope", "explained")
+
+
+def growth_forecast(reports: DataFrame, start: dt.date, fit_days: int = GROWTH_DAYS) -> DataFrame:
+    """What each state's cases would be from ``start`` on, had they grown as in the
+    ``fit_days`` before.
+
+    ``reports`` has ``province_state``, ``date`` and ``confirmed_cases``, once for each
+    state and day.  Growth is a straight line through the logarithms; it takes two days
+    with cases to fit one.
+    """
+    reports = reports.where("confirmed_cases > 0").withColumn("_day", F.date_diff("date", F.lit(start)).cast("double"))
+    earlier = reports.where(F.col("_day").between(-fit_days, -1))
+    log = F.ln("confirmed_cases")
+    # Rounding may give equal counts a tiny slope, so the counts decide whether they grew.
+    slope = F.when(F.min("confirmed_cases") == F.max("confirmed_cases"), 0.0).otherwise(F.regr_slope(log, F.col("_day")))
+    lines = earlier.groupBy(F.col("province_state").alias("_state")).agg(
+        F.when(F.count(F.lit(1)) > 1, slope).alias("_slope"), F.avg(log).alias("_level"), F.avg("_day").alias("_middle"))
+    expected = F.exp(F.col("_level") + F.col("_slope") * (F.col("_day") - F.col("_middle")))
+    later = reports.where("_day >= 0").join(lines, F.col("province_state") == F.col("_state"), "left")
+    return later.select("province_state", "date", "confirmed_cases", expected.alias("expected_cases"), F.when(
+        F.col("_slope") != 0, F.lit(math.log(2)) / F.col("_slope")).alias("doubling_days"))
+
+
+def growth_forecast_report(spark: SparkSession, root: str) -> DataFrame:
+    """Each state's cases in the test period against a forecast from its earlier growth.
+
+    Counts below the forecast (a negative ``difference``) are a sign that distancing works.
+    """
+    analysis = Analysis.from_root(spark, root)
+    reports = daily_reports(analysis.cases).select("province_state", "date", "_report.confirmed_cases")
+    levels = analysis.policy_decoded.select("state", "current_restrictions")
+    forecast = growth_forecast(reports, analysis.settings.split_date)
+    return forecast.join(levels, F.col("province_state") == F.col("state"), "left").select(
+        "province_state", "date", "current_restrictions", "confirmed_cases", "expected_cases",
+        (F.col("confirmed_cases") - F.col("expected_cases")).alias("difference"), "doubling_days")
