@@ -38,8 +38,10 @@ NO_LETTER = np.ones(256, bool)
 NO_LETTER[0x41:0x5B] = NO_LETTER[0x61:0x7B] = NO_LETTER[0x80:] = False
 
 _KEYS = ["lang", "term", "source"]
+# Text that a task folds at a time.
+_SLICE_BYTES = 2 << 20
 # Rows of stripes that a task holds before it passes them on.
-_HELD_ROWS = 1 << 20
+_HELD_ROWS = 1 << 19
 # Shares that a task computes at a time.
 _SHARES = 1 << 20
 
@@ -76,7 +78,7 @@ def merge(parts: list[pa.Table]) -> pa.Table:
 
 def _fold_all(batches: Iterable[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     held: list[pa.Table] = []
-    for part in slices(batches):
+    for part in slices(batches, size=_SLICE_BYTES):
         held.append(fold(part))
         if sum(p.num_rows for p in held) > _HELD_ROWS:
             held = [merge(held)]
