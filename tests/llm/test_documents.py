@@ -49,19 +49,38 @@ def shingle_set(text):
     return {tuple(words[i : i + 5]) for i in range(max(1, len(words) - 4))} if words else set()
 
 
-def test_near_duplicates_match_all_pairs(docs, rows):
-    sets = {i: shingle_set(t) for i, t, _ in rows if i is not None}
+def linked(sets):
+    """The smallest id that links reach from each set, comparing all pairs."""
     root = {i: i for i in sets}
     for a, b in itertools.combinations(sets, 2):
         if sets[a] and sets[b] and 100 * len(sets[a] & sets[b]) >= 80 * len(sets[a] | sets[b]) and root[a] != root[b]:
             old, new = max(root[a], root[b]), min(root[a], root[b])
             root = {k: new if v == old else v for k, v in root.items()}
+    return root
+
+
+def test_near_duplicates_match_all_pairs(docs, rows):
+    sets = {i: shingle_set(t) for i, t, _ in rows if i is not None}
+    root = linked(sets)
     got = shingle_join.near_duplicates(docs).collect()
     assert len(got) == len(rows)
     assert {(r.doc_id, r.n_shingles, r.component_id) for r in got if r.doc_id is not None} == {(i, len(sets[i]), root[i]) for i in sets}
     assert len({v for v in root.values()}) < len(root) - 10
 
 
+def test_near_duplicates_among_frequent_shingles_match_all_pairs(spark):
+    """Texts put together from a few phrases, so that most shingles are in many of them."""
+    rnd = random.Random(8)
+    phrases = [[" ".join(f"{word(rnd)}{k}{v}{n}" for n in range(6)) for v in range(2)] for k in range(20)]
+    texts = [" ".join(p[rnd.randrange(2) if k % 2 else 0] for k, p in enumerate(phrases)) for _ in range(240)]
+    sets = {i: shingle_set(t) for i, t in enumerate(texts)}
+    often = sum(n >= shingle_join.FREQUENT for n in Counter(itertools.chain(*sets.values())).values())
+    root = linked(sets)
+    assert often > 100 and 10 < len(set(root.values())) < len(set(texts)) - 10
+    table = spark.createDataFrame(list(enumerate(texts)), "doc_id LONG, text STRING").repartition(3).checkpoint()
+    assert {r.doc_id: r.component_id for r in shingle_join.near_duplicates(table).collect()} == root
+
+
 def test_block_comparison_finds_every_link(spark):
     """Sets around a centre that are far from it but near one another."""
     base = list(range(100))
