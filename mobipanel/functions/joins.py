@@ -1,4 +1,4 @@
-"""Join helpers."""
+"""Helpers for joins and shuffles."""
 
 from __future__ import annotations
 
@@ -17,3 +17,13 @@ def bounded_broadcast(df: DataFrame, max_rows: int) -> DataFrame:
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def together(df: DataFrame, columns: list[str], rows_per_task: int = 500_000) -> DataFrame:
+    """``df`` shuffled so that rows equal in ``columns`` are in the same task.
+
+    Later groupings and windows over these and further columns need no other
+    shuffle.  The number of tasks follows the number of rows, so that what a task
+    groups fits its memory.
+    """
+    return df.repartition(df.count() // rows_per_task + 1, *columns)

@@ -12,6 +12,7 @@ from functools import reduce
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from mobipanel.functions.joins import together
 from mobipanel.plans.analysis import Analysis
 from mobipanel.settings import DEFAULT, Settings
 from mobipanel.sources.tables import read_feeds
@@ -147,15 +148,19 @@ def county_counts(analysis: Analysis) -> DataFrame:
     return out.select("state", "mobility_type", F.hll_sketch_estimate("_sketch").alias("counties"))
 
 
-def repeated(df: DataFrame, observation: dict[str, Column], value: str, ignored: tuple[str, ...] = ()) -> DataFrame:
+def repeated(
+    df: DataFrame, observation: dict[str, Column], value: str, ignored: tuple[str, ...] = (), place: tuple[str, ...] = (),
+) -> DataFrame:
     """Observations with more than one row: their ``rows``, how many ``variants`` of them
     differ (``ignored`` columns aside), and the range of ``value``.
 
-    Equal rows are counted first, so an observation that was sent very often is one
-    row for each variant when it meets its others.
+    Rows are shuffled once, by the observation's columns in ``place`` (all by default);
+    then equal rows are counted, and after that the variants of each observation.
     """
-    variants = df.groupBy(*(c for c in df.columns if c not in ignored)).agg(F.count(F.lit(1)).alias("_rows"))
-    found = variants.groupBy(*(column.alias(name) for name, column in observation.items())).agg(
+    others = [c for c in df.columns if c not in ignored and c not in observation]
+    rows = together(df.select(*(column.alias(name) for name, column in observation.items()), *others), list(place or observation))
+    variants = rows.groupBy(*rows.columns).agg(F.count(F.lit(1)).alias("_rows"))
+    found = variants.groupBy(*observation).agg(
         F.sum("_rows").alias("rows"), F.count(F.lit(1)).alias("variants"), F.min(value).alias("lowest"), F.max(value).alias("highest"))
     return found.where("rows > 1")
 
@@ -191,11 +196,13 @@ def repeated_observations(spark: SparkSession, root: str) -> DataFrame:
     analysis = Analysis.from_root(spark, root)
     none = F.lit(None).cast("string")
     is_state = F.col("parent_loc") == analysis.settings.nation
-    place = {"state": F.when(is_state, F.col("location")).otherwise(F.col("parent_loc")), "county": F.when(~is_state, F.col("location"))}
+    located = {"state": F.when(is_state, F.col("location")).otherwise(F.col("parent_loc")), "county": F.when(~is_state, F.col("location"))}
+    place = ("state", "county")
     parts = {
-        "case_reports": repeated(analysis.cases, {"state": F.col("province_state"), "date": F.col("date")}, "confirmed_cases", ("id",)),
-        "category_mobility": repeated(analysis.community, {**place, "mobility_type": F.col("mobility_type"), "date": F.col("date")}, "mobility_change"),
-        "travel_distance": repeated(analysis.distance, {c: F.col(c) for c in ("state", "county", "date")}, "m50"),
+        "case_reports": repeated(analysis.cases, {"state": F.col("province_state"), "date": F.col("date")}, "confirmed_cases", ("id", "province_state")),
+        "category_mobility": repeated(
+            analysis.community, {**located, "mobility_type": F.col("mobility_type"), "date": F.col("date")}, "mobility_change", ("location", "parent_loc"), place),
+        "travel_distance": repeated(analysis.distance, {c: F.col(c) for c in ("state", "county", "date")}, "m50", (), place),
     }
     columns = ("state", "county", "mobility_type", "date", "rows", "variants", "lowest", "highest")
     return reduce(DataFrame.unionByName, (

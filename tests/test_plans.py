@@ -6,6 +6,7 @@ import io
 import os
 
 import pytest
+from pyspark.sql import functions as F
 
 from mobipanel.plans import model, quality, reports, tables
 
@@ -82,3 +83,13 @@ def test_above_the_bound_joins_fall_back_to_shuffles(spark, data_dir):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
     usual = sorted(map(tuple, Analysis.from_root(spark, root).county_panel.collect()), key=repr)
     assert fallback == usual
+
+
+def shuffle_keys(df) -> list[str]:
+    return [line for line in plan_text(df).splitlines() if "hashpartitioning(" in line]
+
+
+def test_repeated_rows_are_shuffled_once(spark):
+    rows = spark.range(9).selectExpr("id % 2 AS place", "id % 3 AS day", "id AS value")
+    found = quality.repeated(rows, {"place": F.col("place"), "day": F.col("day")}, "value", place=("place",))
+    assert len([line for line in plan_text(found).splitlines() if line.endswith(") Exchange")]) == 1
