@@ -96,8 +96,10 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
 
     Both feeds grow with the data, so neither is marked for broadcast: Spark picks
     the join from their sizes, and shuffles them beyond its limit for broadcasts.
-    The keys include county and date, so one hot state spreads over many
-    partitions; a hot county-day is split by adaptive skew handling.
+    They meet by county and month, and days are compared within it: one hot state
+    spreads over many partitions, while a county's rows of a month stay together, so
+    that they compress well and are summed up before a later shuffle.  A hot
+    county-month is split by adaptive skew handling.
     """
     c = community.select(
         F.col("parent_loc").alias("_parent"),
@@ -108,11 +110,13 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
     )
     d = distance.select("state", "county", "date", "m50", "m50_index")
     cond = (
-        (F.col("date") == F.col("_date"))
+        (F.col("state") == F.col("_parent"))
         & (F.col("county") == F.col("_location"))
-        & (F.col("state") == F.col("_parent"))
+        & (F.trunc("date", "month") == F.trunc("_date", "month"))
+        # As a difference, Spark doesn't take the day for one more key to shuffle by.
+        & (F.date_diff("date", "_date") == 0)
     )
-    joined = d.join(c, cond, "inner")
+    joined = c.join(d, cond, "inner")
     return joined.select("state", "county", "date", "mobility_type", "mobility_change", "m50", "m50_index")
 
 

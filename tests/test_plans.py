@@ -93,3 +93,13 @@ def test_repeated_rows_are_shuffled_once(spark):
     rows = spark.range(9).selectExpr("id % 2 AS place", "id % 3 AS day", "id AS value")
     found = quality.repeated(rows, {"place": F.col("place"), "day": F.col("day")}, "value", place=("place",))
     assert len([line for line in plan_text(found).splitlines() if line.endswith(") Exchange")]) == 1
+
+
+def test_the_big_feeds_meet_by_month(spark, data_dir):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        keys = shuffle_keys(tables.county_mobility(spark, os.path.join(data_dir, "sf0.01")))
+        assert len(keys) == 2 and all("trunc(" in k for k in keys)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
