@@ -6,6 +6,7 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mobipanel.functions.joins import together
 from mobipanel.functions.names import caseless_key
 from mobipanel.functions.predicates import after, require_not_null
 from mobipanel.functions.rates import with_rates
@@ -104,7 +105,8 @@ def outliers(typical: DataFrame, value: str, ranges: float = OUTLIER_RANGES) ->
 
 def distance_outliers(spark: SparkSession, root: str) -> DataFrame:
     """Counties whose median travel index lies far outside those of all others."""
-    rows = require_not_null(Analysis.from_root(spark, root).distance, ["county", "m50_index"]).distinct()
+    rows = require_not_null(Analysis.from_root(spark, root).distance, ["county", "m50_index"])
+    rows = together(rows, ["state", "county"]).distinct()
     typical = rows.groupBy("state", "county").agg(F.count_distinct("date").alias("days"), F.median("m50_index").alias("typical_index"))
     return outliers(typical, "typical_index")
 
