@@ -8,6 +8,7 @@ import datetime as dt
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from mobipanel.functions.joins import together
 from mobipanel.functions.predicates import require_not_null
 from mobipanel.functions.rates import per_capita
 from mobipanel.plans.analysis import Analysis
@@ -114,7 +115,8 @@ def level_shifts(daily: DataFrame, keys: list[str], day: str, value: str) -> Dat
 def travel_break_dates(spark: SparkSession, root: str) -> DataFrame:
     """When each county's travel shifted to a new level, against its state's first order to stay at home."""
     analysis = Analysis.from_root(spark, root)
-    daily = require_not_null(analysis.distance, ["county", "m50"]).distinct().groupBy("state", "county", "date").agg(F.avg("m50").alias("m50"))
+    rows = together(require_not_null(analysis.distance, ["county", "m50"]), ["state", "county"]).distinct()
+    daily = rows.groupBy("state", "county", "date").agg(F.avg("m50").alias("m50"))
     shifts = level_shifts(daily, ["state", "county"], "date", "m50")
     levels = restriction_periods(read_report_table(spark, root, "policy_history"), analysis.codes)
     orders = levels.where(F.lower("label") == STAY_AT_HOME.lower()).groupBy(F.col("state").alias("_state")).agg(F.min("start_date").alias("order_date"))

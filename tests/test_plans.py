@@ -8,7 +8,7 @@ import os
 import pytest
 from pyspark.sql import functions as F
 
-from mobipanel.plans import counties, model, quality, reports, tables
+from mobipanel.plans import counties, model, quality, reports, tables, travel
 
 
 def plan_text(df) -> str:
@@ -107,3 +107,7 @@ def test_the_big_feeds_meet_by_month(spark, data_dir):
 
 def test_outliers_shuffle_whole_rows_once(spark, data_dir):
     assert not [k for k in shuffle_keys(counties.distance_outliers(spark, os.path.join(data_dir, "sf0.01"))) if "samples" in k]
+
+
+def test_break_dates_shuffle_whole_rows_once(spark, data_dir):
+    assert not [k for k in shuffle_keys(travel.travel_break_dates(spark, os.path.join(data_dir, "sf0.01"))) if "samples" in k]
