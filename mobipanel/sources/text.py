@@ -25,8 +25,10 @@ CSV_READ_OPTIONS = {
 
 DECIMAL = r"^\s*[+-]?(\d+\.?\d*|\.\d+)([eE][+-]?\d+)?\s*$"
 
-# Writer options that keep text exact on a round trip.
+# Writer options that keep text exact on a round trip.  Text repeats names and
+# days in every row, so it is stored compressed.
 CSV_WRITE_OPTIONS = {
+    "compression": "gzip",
     "header": "true",
     "quote": '"',
     "escape": '"',

@@ -125,3 +125,9 @@ def test_feed_round_trip_on_sample(spark, data_dir, scratch_dir):
     write_csv(feed, path)
     back = read_csv(spark, path, schemas.STATE_POLICY)
     assert back.exceptAll(feed).count() == 0 and feed.exceptAll(back).count() == 0
+
+
+def test_written_text_is_compressed(spark, scratch_dir):
+    path = os.path.join(scratch_dir, "rows")
+    write_csv(spark.range(100_000).selectExpr("'a county of a long name' AS location", "'Parks' AS mobility_type"), path)
+    assert sum(os.path.getsize(os.path.join(path, f)) for f in os.listdir(path)) < 100_000
