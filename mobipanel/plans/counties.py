@@ -147,9 +147,12 @@ def reconcile(trend: DataFrame, reports: DataFrame, counties: DataFrame) -> Data
     Of a county's reports for one day the one sent last counts, and of equal ones the
     higher counts.  Reports of unknown counties are left out, so what no county claims
     is missing from the sum.
+
+    The reports are first shuffled by county: finding the latest sorts them, and a task
+    would sort all it reads of a well compressed file.
     """
     measures = ["confirmed_cases", "fatalities"]
-    latest = reports.groupBy("county_id", "date").agg(F.max(F.struct("sent_on", *measures)).alias("_latest"))
+    latest = together(reports, ["county_id"], rows_per_task=2_000_000).groupBy("county_id", "date").agg(F.max(F.struct("sent_on", *measures)).alias("_latest"))
     placed = latest.join(counties.select("county_id", "state"), "county_id").select("county_id", "state", "date", *(f"_latest.{m}" for m in measures))
     changes = running_sums(placed, "county_id", "state", "date", measures).withColumnRenamed("state", "province_state")
     days = trend.select("province_state", "date", *measures, F.lit(True).alias("_listed")).unionByName(changes, allowMissingColumns=True)

@@ -4,11 +4,14 @@ feeds, the fixed-size tables are broadcast, and scans are pruned."""
 import contextlib
 import io
 import os
+from dataclasses import replace
 
 import pytest
 from pyspark.sql import functions as F
 
 from mobipanel.plans import counties, model, quality, reports, tables, travel
+from mobipanel.plans.analysis import Analysis
+from mobipanel.settings import DEFAULT
 
 
 def plan_text(df) -> str:
@@ -67,11 +70,6 @@ def test_scans_read_only_needed_columns(spark, data_dir):
 
 
 def test_above_the_bound_joins_fall_back_to_shuffles(spark, data_dir):
-    from dataclasses import replace
-
-    from mobipanel.plans.analysis import Analysis
-    from mobipanel.settings import DEFAULT
-
     root = os.path.join(data_dir, "sf0.001")
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
@@ -111,3 +109,8 @@ def test_outliers_shuffle_whole_rows_once(spark, data_dir):
 
 def test_break_dates_shuffle_whole_rows_once(spark, data_dir):
     assert not [k for k in shuffle_keys(travel.travel_break_dates(spark, os.path.join(data_dir, "sf0.01"))) if "samples" in k]
+
+
+def test_county_reports_are_shuffled_before_they_are_sorted(spark, data_dir):
+    keys = shuffle_keys(counties.county_count_reconciliation(spark, os.path.join(data_dir, "sf0.01")))
+    assert not [k for k in keys if "county_id" in k and "date" in k]
