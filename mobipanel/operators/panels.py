@@ -11,6 +11,8 @@ row count of the feed that bounds them is small enough.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -88,9 +90,16 @@ def state_mobility(whole_state_distance: DataFrame, state_community: DataFrame)
     return joined.select("state", "date", "mobility_type", "mobility_change", "m50", "m50_index")
 
 
-def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
+def _around_measures(rows: DataFrame) -> tuple[list[str], list[str]]:
+    """The columns of ``rows`` that aren't mobility measures, and those that are."""
+    return ([c for c in rows.columns if c not in MOBILITY_COLUMNS], [c for c in MOBILITY_COLUMNS if c in rows.columns])
+
+
+def county_mobility(distance: DataFrame, community: DataFrame, attached: Sequence[str] = ()) -> DataFrame:
     """County distance rows paired with the same county's category rows of the day.
 
+    ``attached`` names further columns of the distance rows to keep.
+
     Counties are identified by (state, county name); same-named counties of
     different states stay apart.  A county-day must be in both feeds.
 
@@ -108,7 +117,7 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
         "mobility_type",
         "mobility_change",
     )
-    d = distance.select("state", "county", "date", "m50", "m50_index")
+    d = distance.select("state", "county", "date", *attached, "m50", "m50_index")
     cond = (
         (F.col("state") == F.col("_parent"))
         & (F.col("county") == F.col("_location"))
@@ -117,7 +126,7 @@ def county_mobility(distance: DataFrame, community: DataFrame) -> DataFrame:
         & (F.date_diff("date", "_date") == 0)
     )
     joined = c.join(d, cond, "inner")
-    return joined.select("state", "county", "date", "mobility_type", "mobility_change", "m50", "m50_index")
+    return joined.select("state", "county", "date", *attached, *MOBILITY_COLUMNS)
 
 
 def policy_cases(cases: DataFrame, decoded: DataFrame) -> DataFrame:
@@ -154,8 +163,8 @@ def attach_cases(mobility: DataFrame, cases: DataFrame, prefix: str = "") -> Dat
     )
     cond = (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_date"))
     joined = mobility.join(k, cond, "left")
-    keys = [c for c in mobility.columns if c not in MOBILITY_COLUMNS]
-    return joined.select(*keys, f"{prefix}confirmed_cases", f"{prefix}fatalities", *MOBILITY_COLUMNS)
+    keys, measures = _around_measures(mobility)
+    return joined.select(*keys, f"{prefix}confirmed_cases", f"{prefix}fatalities", *measures)
 
 
 def panel_from_cases(with_cases: DataFrame, policy_case_rows: DataFrame, prefix: str = "") -> DataFrame:
@@ -244,7 +253,5 @@ def panel(mobility: DataFrame, state_days: DataFrame, prefix: str = "") -> DataF
     cond = (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_date"))
     joined = mobility.join(s, cond, "inner")
     repeated = joined.withColumn("_copy", F.explode(F.sequence(F.lit(1), F.col("copies"))))
-    keys = [c for c in mobility.columns if c not in MOBILITY_COLUMNS]
-    return repeated.select(
-        *keys, f"{prefix}confirmed_cases", f"{prefix}fatalities", *POLICY_COLUMNS, *MOBILITY_COLUMNS
-    )
+    keys, measures = _around_measures(mobility)
+    return repeated.select(*keys, f"{prefix}confirmed_cases", f"{prefix}fatalities", *POLICY_COLUMNS, *measures)

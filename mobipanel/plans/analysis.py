@@ -8,6 +8,7 @@ policy) are the same DataFrame objects in every result that uses them.
 
 from __future__ import annotations
 
+from collections.abc import Callable
 from functools import cached_property, reduce
 
 from pyspark.sql import DataFrame, SparkSession
@@ -37,6 +38,7 @@ class Analysis:
         self.feeds = feeds
         self.settings = settings
         self.cleaned = cleaned
+        self._joins_kept = False
 
     @classmethod
     def from_root(cls, spark: SparkSession, root: str, settings: Settings = DEFAULT,
@@ -50,6 +52,7 @@ class Analysis:
         checkpoint_root(self.spark)
         self.state_mobility = self.state_mobility.checkpoint(eager=True)
         self.county_mobility = self.county_mobility.checkpoint(eager=True)
+        self._joins_kept = True
 
     # ---- cleaned feeds -------------------------------------------------
     @cached_property
@@ -130,6 +133,19 @@ class Analysis:
     def county_mobility(self) -> DataFrame:
         return panels.county_mobility(self.distance, self.community)
 
+    def _county_rows(self, attach: Callable[[DataFrame], DataFrame]) -> DataFrame:
+        """The county mobility rows with the columns that ``attach`` adds by state and date.
+
+        They are added to the distance rows, before these meet their several category
+        rows each: fewer rows are looked up, and without a broadcast only the smaller feed
+        is shuffled for it.  Kept joins are used as they are.
+        """
+        if self._joins_kept:
+            return attach(self.county_mobility)
+        days = self.distance.where(F.col("county").isNotNull()).select("state", "county", "date", "m50", "m50_index")
+        rows = attach(days)
+        return panels.county_mobility(rows, self.community, [c for c in rows.columns if c not in days.columns])
+
     # ---- case joins --------------------------------------------------------------
     @cached_property
     def policy_cases(self) -> DataFrame:
@@ -158,7 +174,8 @@ class Analysis:
 
     @cached_property
     def county_panel(self) -> DataFrame:
-        return panels.panel(self.county_mobility, self._state_days("statewide_"), prefix="statewide_")
+        days = self._state_days("statewide_")
+        return self._county_rows(lambda rows: panels.panel(rows, days, prefix="statewide_"))
 
     # ---- rates ---------------------------------------------------------------------
     @cached_property

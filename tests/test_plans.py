@@ -111,6 +111,18 @@ def test_break_dates_shuffle_whole_rows_once(spark, data_dir):
     assert not [k for k in shuffle_keys(travel.travel_break_dates(spark, os.path.join(data_dir, "sf0.01"))) if "samples" in k]
 
 
+@pytest.mark.parametrize("table", ["county_panel"])
+def test_category_rows_are_shuffled_once_without_broadcasts(spark, data_dir, table):
+    old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        analysis = Analysis.from_root(spark, os.path.join(data_dir, "sf0.001"), replace(DEFAULT, broadcast_max_rows=5))
+        steps = plan_text(getattr(analysis, table)).split("\n\n")
+        assert len([s for s in steps if ") Exchange" in s and "hashpartitioning(" in s and "mobility_change" in s]) == 1
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
+
+
 def test_county_reports_are_shuffled_before_they_are_sorted(spark, data_dir):
     keys = shuffle_keys(counties.county_count_reconciliation(spark, os.path.join(data_dir, "sf0.01")))
     assert not [k for k in keys if "county_id" in k and "date" in k]
