@@ -162,7 +162,7 @@ class Analysis:
 
     @cached_property
     def county_cases(self) -> DataFrame:
-        return panels.attach_cases(self.county_mobility, self.cases_for_join, prefix="statewide_")
+        return self._county_rows(lambda rows: panels.attach_cases(rows, self.cases_for_join, prefix="statewide_"))
 
     def _state_days(self, prefix: str) -> DataFrame:
         days = panels.state_day_policy(self.cases, self.policy_decoded, prefix)
