@@ -273,10 +273,8 @@ class Analysis:
         never emitted.  (Reducing the distance feed first saves no rows: it is
         already at county-day grain; measured slower.)
         """
-        days = self.rated_state_days.withColumnRenamed("current_restrictions", "_level")
-        rows = self.county_mobility.join(
-            days, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_day")), "inner")
-        rows = rows.withColumnRenamed("_level", "current_restrictions")
+        same_day = (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_day"))
+        rows = self._county_rows(lambda rows: rows.join(self.rated_state_days, same_day, "inner").drop("_state", "_day"))
         keys, measures = self._county_category_spec()
         return aggregates.weighted_means(rows, keys, measures, weight="copies", order=self._county_category_order)
 

@@ -111,7 +111,7 @@ def test_break_dates_shuffle_whole_rows_once(spark, data_dir):
     assert not [k for k in shuffle_keys(travel.travel_break_dates(spark, os.path.join(data_dir, "sf0.01"))) if "samples" in k]
 
 
-@pytest.mark.parametrize("table", ["county_panel", "county_cases"])
+@pytest.mark.parametrize("table", ["county_panel", "county_cases", "county_category_means"])
 def test_category_rows_are_shuffled_once_without_broadcasts(spark, data_dir, table):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
