@@ -18,7 +18,7 @@ from mobipanel.functions.predicates import after, exclude_equal, keep_equal
 from mobipanel.functions.rates import per_capita, with_rates
 from mobipanel.operators import aggregates, cleaning, panels
 from mobipanel.settings import DEFAULT, Settings
-from mobipanel.sources.storage import checkpoint_root
+from mobipanel.sources.storage import new_run_folder, store_and_reread
 from mobipanel.sources.tables import read_feeds
 
 RATE_COLUMNS = {"cases_density": "confirmed_cases", "fatality_density": "fatalities"}
@@ -47,11 +47,11 @@ class Analysis:
         return cls(spark, read_feeds(spark, root), settings, cleaned)
 
     def keep_mobility_joins(self) -> None:
-        """Compute the joins of the two big feeds once and checkpoint them; all
+        """Compute the joins of the two big feeds once and store them; all
         results built afterwards read these copies."""
-        checkpoint_root(self.spark)
-        self.state_mobility = self.state_mobility.checkpoint(eager=True)
-        self.county_mobility = self.county_mobility.checkpoint(eager=True)
+        folder = new_run_folder(self.spark, "joins")
+        self.state_mobility = store_and_reread(self.state_mobility, f"{folder}/state_mobility")
+        self.county_mobility = store_and_reread(self.county_mobility, f"{folder}/county_mobility")
         self._joins_kept = True
 
     # ---- cleaned feeds -------------------------------------------------
@@ -309,7 +309,8 @@ class Analysis:
         county-day (a map-side partial aggregate: about one row per county-day
         instead of one per category), joined to the distance rows, joined to
         the broadcast case-side table, and averaged with weights.  This equals
-        ``county_distance_means_from_rows`` without building the panel.
+        ``county_distance_means_from_rows`` without building the panel.  Kept joins
+        already have a row per category, and need no second join.
         """
         outlier = self.settings.outlier_county
         per_day = (
@@ -322,6 +323,8 @@ class Analysis:
         cond = ((F.col("state") == F.col("_parent")) & (F.col("county") == F.col("_location"))
                 & (F.col("date") == F.col("_date")))
         county_days = d.join(per_day, cond, "inner")
+        if self._joins_kept:
+            county_days = exclude_equal(self.county_mobility, "county", outlier).withColumn("_categories", F.lit(1))
         days = self.rated_state_days
         rows = county_days.join(days, (F.col("state") == F.col("_state")) & (F.col("date") == F.col("_day")),
                                 "inner")

@@ -1,7 +1,7 @@
 """Publishing results under names that SQL statements can query.
 
 Views are session-scoped and point at lazy plans: each query on a name runs its
-plan.  ``sql_views`` first checkpoints the joins that many of them share.
+plan.  ``sql_views`` first stores the joins that many of them share.
 Registering a name again replaces it.
 """
 

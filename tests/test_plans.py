@@ -3,6 +3,7 @@ feeds, the fixed-size tables are broadcast, and scans are pruned."""
 
 import contextlib
 import io
+import math
 import os
 from dataclasses import replace
 
@@ -123,6 +124,19 @@ def test_category_rows_are_shuffled_once_without_broadcasts(spark, data_dir, tab
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
+def test_kept_joins_serve_all_county_tables(spark, data_dir):
+    root = os.path.join(data_dir, "sf0.001")
+    kept, usual = Analysis.from_root(spark, root), Analysis.from_root(spark, root)
+    kept.keep_mobility_joins()
+    for table in ("county_cases", "county_panel", "county_category_means", "county_distance_means"):
+        assert "category_mobility.parquet" not in plan_text(getattr(kept, table)), table
+        rows = [sorted(getattr(a, table).collect(), key=lambda row: repr([round(v, 6) if isinstance(v, float) else v for v in row]))
+                for a in (kept, usual)]
+        for one, other in zip(*rows, strict=True):
+            # Means may differ in the last digits, as values are added in another order.
+            assert all(v == w or math.isclose(v, w, rel_tol=1e-12) for v, w in zip(one, other, strict=True)), table
+
+
 def test_county_reports_are_shuffled_before_they_are_sorted(spark, data_dir):
     keys = shuffle_keys(counties.county_count_reconciliation(spark, os.path.join(data_dir, "sf0.01")))
     assert not [k for k in keys if "county_id" in k and "date" in k]
