@@ -13,6 +13,8 @@ from pyspark.sql import functions as F
 from mobipanel.plans import counties, model, quality, reports, tables, travel
 from mobipanel.plans.analysis import Analysis
 from mobipanel.settings import DEFAULT
+from mobipanel.sources import schemas
+from tests import fixture
 
 
 def plan_text(df) -> str:
@@ -113,23 +115,22 @@ def test_break_dates_shuffle_whole_rows_once(spark, data_dir):
 
 
 @pytest.mark.parametrize("table", ["county_panel", "county_cases", "county_category_means"])
-def test_category_rows_are_shuffled_once_without_broadcasts(spark, data_dir, table):
+def test_category_rows_are_shuffled_once_without_broadcasts(spark, table):
     old = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
     spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
     try:
-        analysis = Analysis.from_root(spark, os.path.join(data_dir, "sf0.001"), replace(DEFAULT, broadcast_max_rows=5))
+        analysis = Analysis(spark, fixture.feeds(spark), replace(DEFAULT, broadcast_max_rows=1))
         steps = plan_text(getattr(analysis, table)).split("\n\n")
         assert len([s for s in steps if ") Exchange" in s and "hashpartitioning(" in s and "mobility_change" in s]) == 1
     finally:
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", old)
 
 
-def test_kept_joins_serve_all_county_tables(spark, data_dir):
-    root = os.path.join(data_dir, "sf0.001")
-    kept, usual = Analysis.from_root(spark, root), Analysis.from_root(spark, root)
+def test_kept_joins_serve_all_county_tables(spark):
+    kept, usual = (Analysis(spark, fixture.feeds(spark)) for _ in range(2))
     kept.keep_mobility_joins()
     for table in ("county_cases", "county_panel", "county_category_means", "county_distance_means"):
-        assert "category_mobility.parquet" not in plan_text(getattr(kept, table)), table
+        assert "parent_loc" not in plan_text(getattr(kept, table)), table
         rows = [sorted(getattr(a, table).collect(), key=lambda row: repr([round(v, 6) if isinstance(v, float) else v for v in row]))
                 for a in (kept, usual)]
         for one, other in zip(*rows, strict=True):
@@ -137,6 +138,8 @@ def test_kept_joins_serve_all_county_tables(spark, data_dir):
             assert all(v == w or math.isclose(v, w, rel_tol=1e-12) for v, w in zip(one, other, strict=True)), table
 
 
-def test_county_reports_are_shuffled_before_they_are_sorted(spark, data_dir):
-    keys = shuffle_keys(counties.county_count_reconciliation(spark, os.path.join(data_dir, "sf0.01")))
+def test_county_reports_are_shuffled_before_they_are_sorted(spark):
+    reports = spark.createDataFrame([(1, fixture.D21, 5.0, 0.0, fixture.D28)], schemas.REPORT_TABLES["county_case_reports"])
+    places = spark.createDataFrame([(1, "A", "X County", 100)], schemas.REPORT_TABLES["county_population"])
+    keys = shuffle_keys(counties.reconcile(Analysis(spark, fixture.feeds(spark)).cases, reports, places))
     assert not [k for k in keys if "county_id" in k and "date" in k]
